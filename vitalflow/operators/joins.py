@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor. Arrival and announcement
+# tables have one row per archive file, so they stay far below this for most stores.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (stops counting just past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast join only when the side's row count is checked to be small;
+    otherwise leave the choice (a shuffle join) to the planner."""
+    return F.broadcast(df) if small_enough(df, max_rows) else df
