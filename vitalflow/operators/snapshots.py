@@ -24,7 +24,9 @@ from vitalflow.schema import RECORD_COLUMNS, RECORD_CONTENT, WORKOUT_COLUMNS, WO
 RECORD_NEVER_NULL = ("type", "start_raw")
 WORKOUT_NEVER_NULL = ("activity", "start_raw")
 
-_ORDER = [F.col("received_at").asc_nulls_last(), F.col("path").asc(), F.col("position").asc()]
+def arrival_order():
+    """Sort order of rows in arrival order: archive announcement, path, position."""
+    return [F.col("received_at").asc_nulls_last(), F.col("path").asc(), F.col("position").asc()]
 
 
 def archive_arrivals(archives: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
     Returns the frame and the names of its content-key columns (``_k_*`` helpers included).
     """
     keyed, keys = _keyed(with_arrival(rows, archives), content, never_null)
-    w = Window.partitionBy(*keys).orderBy(*_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*arrival_order())
     return keyed.withColumn("_rn", F.row_number().over(w)), keys
 
 
@@ -162,7 +164,7 @@ def snapshot_overlap_stats(rows: DataFrame, archives: DataFrame) -> DataFrame:
     copies of one (path, position) are adjacent in the window and counted once.
     """
     ranked, keys = rank_by_arrival(rows, archives, RECORD_CONTENT, RECORD_NEVER_NULL)
-    w = Window.partitionBy(*keys).orderBy(*_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*arrival_order())
     flagged = ranked.withColumn(
         "_copy", (F.lag("path").over(w) == F.col("path"))
         & (F.lag("position").over(w) == F.col("position")))
