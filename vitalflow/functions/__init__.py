@@ -4,6 +4,7 @@ from vitalflow.functions.columns import (
     NUMBER_PREFIX,
     WALL_CLOCK_SHAPE,
     WHOLE_NUMBER,
+    content_hash,
     content_key_columns,
     decimal_number,
     exact_decimal,
@@ -23,7 +24,7 @@ from vitalflow.functions.columns import (
 
 __all__ = [
     "NUMBER_PREFIX", "WALL_CLOCK_SHAPE", "WHOLE_NUMBER",
-    "content_key_columns", "decimal_number", "exact_decimal", "folder_of", "lenient_number",
+    "content_hash", "content_key_columns", "decimal_number", "exact_decimal", "folder_of", "lenient_number",
     "local_date", "minutes_rounded", "month_label", "parse_range_date", "rounded_double",
     "seconds_between", "wall_clock", "week_end", "week_label", "week_start",
 ]

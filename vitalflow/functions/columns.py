@@ -149,3 +149,16 @@ def parse_range_date(value, name: str) -> _dt.date | None:
         return _dt.date.fromisoformat(text)
     except ValueError as exc:
         raise ValueError(f"{name} is not a calendar date: {value!r}") from exc
+
+
+def content_hash(columns: list[str]) -> Column:
+    """SHA-256 of the content columns (NULL read as ''), as 32 bytes.
+
+    Each field is prefixed by its length, so no separator inside a value can make two
+    different contents collide the way a plain joined string would.
+    """
+    parts = []
+    for c in columns:
+        v = F.coalesce(F.col(c), F.lit(""))
+        parts += [F.length(v).cast("string"), v]
+    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
