@@ -45,7 +45,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = arch.ingest_audit(manifest, arch.parse_archives(archives, entries))
     root = store.new_store_root(spark, "ingest-log")
     store._write_log(audit, root, "audit")
-    return store.read_ingest_log(spark, root).select(
+    return spark.read.parquet(f"{root}/ingest_log").select(
         "archive_id", "subject_id", "source_zip", "n_records", "n_workouts", "error")
 
 

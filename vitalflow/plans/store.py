@@ -95,7 +95,24 @@ def read_workouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_ingest_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "ingest_log"))
+    """Ingest log rows of committed loads: one row per archive and run."""
+    batches = committed_batches(spark, root)
+    return spark.read.parquet(os.path.join(root, "ingest_log")).where(
+        F.col("batch").isin(batches))
+
+
+def read_batch_records(spark: SparkSession, root: str, batch: str) -> DataFrame:
+    """Records that one committed load added."""
+    return read_records(spark, root).where(F.col("batch") == batch)
+
+
+def read_batch_workouts(spark: SparkSession, root: str, batch: str) -> DataFrame:
+    return read_workouts(spark, root).where(F.col("batch") == batch)
+
+
+def commit_times(spark: SparkSession, root: str) -> DataFrame:
+    """``batch, committed_at`` of every committed load."""
+    return spark.read.parquet(os.path.join(root, "commits")).select("batch", "committed_at")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -170,19 +187,31 @@ def write_batch_workouts(spark: SparkSession, root: str, batch: str, parsed: Dat
     _write_workouts(new, root, batch)
 
 
-def _write_log(audit: DataFrame, root: str, run: str) -> None:
-    (audit.withColumn("loaded_at", F.current_timestamp()).coalesce(1)
-     .write.mode("overwrite").parquet(os.path.join(root, "ingest_log", f"run={run}")))
+def _write_log(audit: DataFrame, root: str, run: str, batch: str | None = None) -> None:
+    (audit.withColumn("batch", F.lit(batch or run)).withColumn("loaded_at", F.current_timestamp())
+     .coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "ingest_log", f"run={run}")))
+
+
+def loaded_paths(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` of every archive a committed load has processed (loaded or quarantined)."""
+    batches = committed_batches(spark, root)
+    path = os.path.join(root, "ingest_log")
+    if not batches or not _exists(spark, path):
+        return spark.createDataFrame([], "path string")
+    return (spark.read.parquet(path).where(F.col("batch").isin(batches))
+            .select(F.col("source_zip").alias("path")).distinct())
 
 
 def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries: DataFrame,
-                  archive_ids: list[int] | None = None, batch: str | None = None) -> str:
+                  archive_ids: list[int] | None = None, batch: str | None = None,
+                  log_repeat: bool = True) -> str:
     """Load archives into the stores; safe to repeat and to restart after a stop.
 
     ``archives`` are the announcements, ``entries`` the archive contents; only the
     archives in ``archive_ids`` (default: all in ``entries``) are loaded. Archives
     without a readable main document are quarantined and the rest are loaded. Returns
-    the batch id.
+    the batch id. A repeated load of a committed batch only logs its archives again
+    (unless ``log_repeat`` is False, as for a replayed stream batch).
     """
     if archive_ids is None:
         archive_ids = [r["archive_id"] for r in
@@ -191,10 +220,12 @@ def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries:
     selected = entries.where(F.col("archive_id").isin(archive_ids))
     manifest = arch.archive_manifest(archives, selected)
     if batch in committed_batches(spark, root):
+        if not log_repeat:
+            return batch
         parsed = spark.read.schema(arch.PARSED_SCHEMA).parquet(
             os.path.join(root, "staging", batch, "parsed"))
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        _write_log(arch.ingest_audit(manifest, parsed), root, f"{batch}.{stamp}")
+        _write_log(arch.ingest_audit(manifest, parsed), root, f"{batch}.{stamp}", batch)
         return batch
     parsed = stage_parse(spark, root, batch, archives, selected)
     audit = arch.ingest_audit(manifest, parsed)
@@ -202,7 +233,7 @@ def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries:
      .parquet(os.path.join(root, "quarantine", f"batch={batch}")))
     write_batch_records(spark, root, batch, parsed, archives)
     write_batch_workouts(spark, root, batch, parsed, archives)
-    _write_log(audit, root, batch)
+    _write_log(audit, root, batch, batch)
     _commit(spark, root, batch, len(set(archive_ids)))
     return batch
 
