@@ -335,3 +335,10 @@ def workout_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def workout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workouts per subject and day: count and minutes."""
     return workouts.workout_daily(stored_workouts(spark, data_dir))
+
+
+def interval_priority_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of cumulative metrics merged per moment by device priority."""
+    from vitalflow.operators.intervals import interval_priority_merge as merge
+
+    return merge(stored_records(spark, data_dir), CUMULATIVE_TYPES)
