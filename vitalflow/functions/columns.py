@@ -68,9 +68,9 @@ def decimal_number(value="value") -> Column:
     """
     v = _col(value)
     prefix = _number_prefix(v)
-    return (F.when(v.isNull(), F.lit(None).cast(EXACT))
-            .when(prefix == "", F.lit(0).cast(EXACT))
-            .otherwise(prefix.try_cast(EXACT)))
+    # The cast succeeds for nearly every value, so the emptiness test rarely runs.
+    return F.when(v.isNotNull(), F.coalesce(
+        prefix.try_cast(EXACT), F.when(prefix == "", F.lit(0).cast(EXACT))))
 
 
 def exact_decimal(text) -> Column:

@@ -6,10 +6,12 @@ their endpoints; each piece keeps only the samples of the highest-priority devic
 covers it; and every sample contributes its value prorated by the share of its
 interval it kept. A sample's kept value counts toward its own local start day.
 
-Scale: samples are cut into the UTC hours they span, and each (subject, type, hour)
-group is swept with vectorised numpy in ``applyInPandas``. A group holds one hour of
-one subject's metric, so its size is bounded by how often devices write, not by the
-volume of the data. Spark then sums the prorated values per day.
+Scale: samples are cut into the UTC hours they span and hash-partitioned by
+(subject, type, hour); each partition is sorted by that key and swept batch by batch
+with vectorised numpy in ``mapInPandas``. A group holds one hour of one subject's
+metric, so its size is bounded by how often devices write, not by the volume of the
+data, and no group is ever split across tasks. Spark then sums the prorated values
+per day.
 """
 
 from __future__ import annotations
@@ -47,34 +49,46 @@ def source_priority(samples: DataFrame, priority: list[str] | None = None) -> Da
 
 
 def interval_sweeper():
-    """The ``applyInPandas`` body: per group of clipped samples, seconds each sample keeps.
-
-    Pieces between consecutive endpoints are won by the smallest priority active over
-    them; every active sample of the winner keeps the piece, and its ``share`` is its
-    value times the kept part of its whole interval. Built as a closure so it ships to
-    executors by value.
+    """The ``mapInPandas`` body: for batches of clipped samples sorted by group, the
+    seconds each sample keeps and its prorated value.
+
+    Groups are (subject, type, hour); rows of one group are contiguous, and a group cut
+    by a batch edge is carried over to the next batch. All groups of a batch are swept
+    at once: each group is moved to its own stretch of one time axis, so pieces between
+    consecutive endpoints never span two groups. A piece is won by the smallest priority
+    active over it; every active sample of the winner keeps the piece. Built as a
+    closure so it ships to executors by value.
     """
-    def sweep(pdf):
+    def sweep_frame(pdf):
         import numpy as np
         import pandas as pd
 
-        s = pdf["lo"].to_numpy(dtype=np.int64)
-        e = pdf["hi"].to_numpy(dtype=np.int64)
+        subject = pdf["subject_id"].to_numpy()
+        kind = pdf["type"].to_numpy()
+        bucket = pdf["bucket"].to_numpy(dtype=np.int64)
+        change = np.ones(len(pdf), dtype=bool)
+        change[1:] = (subject[1:] != subject[:-1]) | (kind[1:] != kind[:-1]) | \
+            (bucket[1:] != bucket[:-1])
+        group = np.cumsum(change).astype(np.int64) - 1
+        span = np.int64(4 * 3600)
+        base = bucket * 3600
+        s = group * span + (pdf["lo"].to_numpy(dtype=np.int64) - base)
+        e = group * span + (pdf["hi"].to_numpy(dtype=np.int64) - base)
         p = pdf["priority"].to_numpy(dtype=np.int64)
         bounds = np.unique(np.concatenate([s, e]))
         si = np.searchsorted(bounds, s)
         ei = np.searchsorted(bounds, e)
         lengths = np.diff(bounds).astype(np.float64)
         winner = np.full(len(lengths), np.iinfo(np.int64).max)
-        for level in np.unique(p):
+        levels = np.unique(p)
+        for level in levels:
             m = p == level
-            delta = np.zeros(len(bounds), dtype=np.int64)
-            np.add.at(delta, si[m], 1)
-            np.add.at(delta, ei[m], -1)
+            delta = np.bincount(si[m], minlength=len(bounds)) - \
+                np.bincount(ei[m], minlength=len(bounds))
             active = np.cumsum(delta)[:-1] > 0
             winner = np.where(active & (level < winner), level, winner)
         kept = np.zeros(len(s))
-        for level in np.unique(p):
+        for level in levels:
             m = p == level
             won = np.concatenate([[0.0], np.cumsum(np.where(winner == level, lengths, 0.0))])
             kept[m] = won[ei[m]] - won[si[m]]
@@ -83,6 +97,24 @@ def interval_sweeper():
                              "local_date": pdf["local_date"], "kept": kept,
                              "share": pdf["x"].to_numpy(dtype=np.float64) * kept / full})
 
+    def sweep(batches):
+        import pandas as pd
+
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = (pdf["subject_id"] == pdf["subject_id"].iloc[-1]) & \
+                (pdf["type"] == pdf["type"].iloc[-1]) & (pdf["bucket"] == pdf["bucket"].iloc[-1])
+            carry = pdf[last]
+            done = pdf[~last]
+            if not done.empty:
+                yield sweep_frame(done.reset_index(drop=True))
+        if carry is not None and not carry.empty:
+            yield sweep_frame(carry.reset_index(drop=True))
+
     return sweep
 
 
@@ -115,10 +147,10 @@ def interval_priority_merge(records: DataFrame, types: list[str],
         F.floor(F.col("s") / b), F.floor((F.col("e") - 1) / b))))
         .withColumn("lo", F.greatest(F.col("s"), F.col("bucket") * b))
         .withColumn("hi", F.least(F.col("e"), (F.col("bucket") + 1) * b)))
-    swept = (pieces.select("subject_id", "type", "bucket", "local_date", "x", "s", "e", "lo",
-                           "hi", "priority")
-             .groupBy("subject_id", "type", "bucket")
-             .applyInPandas(interval_sweeper(), SWEEP_SCHEMA))
+    keys = ["subject_id", "type", "bucket"]
+    swept = (pieces.select(*keys, "local_date", "x", "s", "e", "lo", "hi", "priority")
+             .repartition(*keys).sortWithinPartitions(*keys)
+             .mapInPandas(interval_sweeper(), SWEEP_SCHEMA))
     kept = swept.groupBy("subject_id", "type", "local_date").agg(
         F.sum("share").alias("value"), F.sum("kept").cast("long").alias("covered_seconds"))
     counts = placed.groupBy("subject_id", "type", "local_date").agg(

@@ -124,9 +124,12 @@ def _with_keys(df: DataFrame, content: list[str]) -> DataFrame:
 
 
 def _write_records(df: DataFrame, root: str, batch: str) -> None:
+    """Write records partitioned by type. The rows arrive spread by content key, so no
+    shuffle is added (a shuffle by type would put a whole metric in one task); each task
+    sorts its rows by type, subject and day, so every file holds one type, clustered by
+    subject and day for row-group pruning."""
     (df.select("key", *RECORD_COLUMNS)
-     .repartition("type")
-     .sortWithinPartitions("subject_id", "local_date")
+     .sortWithinPartitions("type", "subject_id", "local_date")
      .write.mode("overwrite").partitionBy("type")
      .parquet(os.path.join(root, "records", f"batch={batch}")))
 
