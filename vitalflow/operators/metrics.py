@@ -242,12 +242,13 @@ def subject_overview(records: DataFrame, workouts: DataFrame, raw_records: DataF
     paths = (raw_records.select("subject_id", "path")
              .unionByName(raw_workouts.select("subject_id", "path"))
              .distinct().groupBy("subject_id").agg(F.count(F.lit(1)).alias("n_archives")))
-    out = paths.join(rec, "subject_id", "full").join(wk, "subject_id", "full")
+    # Each part has one row per subject; a union and one group-by combine them.
+    cols = ["n_archives", "n_records", "n_workouts", "n_types", "n_sources", "first_day",
+            "last_day"]
+    out = (paths.unionByName(rec, allowMissingColumns=True)
+           .unionByName(wk, allowMissingColumns=True)
+           .groupBy("subject_id").agg(*[F.max(c).alias(c) for c in cols]))
     return out.select(
         "subject_id",
-        F.coalesce("n_archives", F.lit(0)).cast("long").alias("n_archives"),
-        F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
-        F.coalesce("n_workouts", F.lit(0)).cast("long").alias("n_workouts"),
-        F.coalesce("n_types", F.lit(0)).cast("long").alias("n_types"),
-        F.coalesce("n_sources", F.lit(0)).cast("long").alias("n_sources"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols[:5]],
         "first_day", "last_day")
