@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.functions import content_key_columns, exact_decimal, local_date
-from vitalflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from vitalflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, small_enough
 from vitalflow.schema import RECORD_COLUMNS, RECORD_CONTENT, WORKOUT_COLUMNS, WORKOUT_CONTENT
 
 # Content columns that the tables never leave NULL. They stay plain window keys, so
@@ -46,9 +46,11 @@ def with_arrival(rows: DataFrame, archives: DataFrame,
 
 
 def _keyed(rows: DataFrame, content: list[str], never_null: tuple[str, ...]):
-    """Rows plus one plain column per content key (NULL read as ''), and those key names.
+    """Rows with one plain key column per nullable content column (NULL read as '') and a
+    flag telling a written NULL from '', in place of the column itself; and the key names.
 
-    Window keys must be plain columns for the optimizer to push filters below the window.
+    Window keys must be plain columns for the optimizer to push filters below the window;
+    keeping only key and flag means the shuffle carries each value once.
     """
     names = []
     cols = content_key_columns(content, never_null)
@@ -57,24 +59,51 @@ def _keyed(rows: DataFrame, content: list[str], never_null: tuple[str, ...]):
             names.append(name)
         else:
             key = f"_k_{name}"
-            rows = rows.withColumn(key, expr)
+            rows = (rows.withColumn(key, expr).withColumn(f"_n_{name}", F.col(name).isNull())
+                    .drop(name))
             names.append(key)
     return rows, ["subject_id"] + names
 
 
+def _restore(df: DataFrame, content: list[str], never_null: tuple[str, ...]) -> DataFrame:
+    """Rebuild the nullable content columns, as written, from key and NULL flag."""
+    for name in content:
+        if name not in never_null:
+            df = df.withColumn(name, F.when(~F.col(f"_n_{name}"), F.col(f"_k_{name}")))
+    return df
+
+
 def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
-                    never_null: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
+                    never_null: tuple[str, ...],
+                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, list[str]]:
     """Rows with ``_rn``: their rank in arrival order among rows of equal subject and content.
 
+    When the arrival table (one row per archive file) is checked to be small, archives
+    are numbered in arrival order on that table and the number is broadcast, so the
+    shuffle behind the window carries an 8-byte rank instead of each row's archive path
+    (the path only breaks ties between unannounced archives). Otherwise the arrival
+    time and path themselves order the rows, after a shuffle join.
+
     Returns the frame and the names of its content-key columns (``_k_*`` helpers included).
     """
-    keyed, keys = _keyed(with_arrival(rows, archives), content, never_null)
-    w = Window.partitionBy(*keys).orderBy(*arrival_order())
-    return keyed.withColumn("_rn", F.row_number().over(w)), keys
+    arrivals = archive_arrivals(archives)
+    if small_enough(arrivals, max_broadcast_rows):
+        numbered = arrivals.select("path", "received_at", F.row_number().over(
+            Window.orderBy(F.col("received_at").asc_nulls_last(), "path")).alias("_arrival"))
+        joined = (rows.join(F.broadcast(numbered), "path", "left")
+                  .withColumn("_tie", F.when(F.col("_arrival").isNull(), F.col("path"))))
+        order = [F.col("_arrival").asc_nulls_last(), F.col("_tie").asc(), F.col("position").asc()]
+    else:
+        joined = rows.join(arrivals, "path", "left")
+        order = arrival_order()
+    keyed, keys = _keyed(joined, content, never_null)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return _restore(keyed.withColumn("_rn", F.row_number().over(w)), content, never_null), keys
 
 
 def _drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_k_") or c in ("_rn", "received_at")])
+    return df.drop(*[c for c in df.columns if c.startswith(("_k_", "_n_"))
+                     or c in ("_rn", "received_at", "_arrival", "_tie")])
 
 
 def dedup_records(rows: DataFrame, archives: DataFrame) -> DataFrame:
@@ -164,7 +193,9 @@ def snapshot_overlap_stats(rows: DataFrame, archives: DataFrame) -> DataFrame:
     copies of one (path, position) are adjacent in the window and counted once.
     """
     ranked, keys = rank_by_arrival(rows, archives, RECORD_CONTENT, RECORD_NEVER_NULL)
-    w = Window.partitionBy(*keys).orderBy(*arrival_order())
+    # Copies of one (path, position) share their content and arrival, so they have
+    # consecutive ranks; a row whose predecessor has the same path and position is a copy.
+    w = Window.partitionBy(*keys).orderBy("_rn")
     flagged = ranked.withColumn(
         "_copy", (F.lag("path").over(w) == F.col("path"))
         & (F.lag("position").over(w) == F.col("position")))
