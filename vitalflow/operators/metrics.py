@@ -121,14 +121,6 @@ def quantity(records: DataFrame, type_: str, start=None, end=None, agg: str = "s
                                                  F.count(F.lit(1)).alias("n"))
 
 
-def daily_means(records: DataFrame, types: list[str]) -> DataFrame:
-    """``subject_id, type, local_date, value, n``: day mean of lenient numbers per metric,
-    all devices, unrounded."""
-    sel = records.where(F.col("type").isin(types) & F.col("local_date").isNotNull())
-    return sel.groupBy("subject_id", "type", "local_date").agg(
-        F.avg(lenient_number("value")).alias("value"), F.count(F.lit(1)).alias("n"))
-
-
 def metric_daily_rollup(records: DataFrame) -> DataFrame:
     """Every quantity metric per subject and day: dominant-device sum, all-device sum,
     mean, min, max, sample count and device count (NULL source counted as one).

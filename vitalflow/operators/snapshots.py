@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalflow.functions import content_key_columns, exact_decimal, local_date
+from vitalflow.functions import content_key_columns, local_date
 from vitalflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, small_enough
 from vitalflow.schema import RECORD_COLUMNS, RECORD_CONTENT, WORKOUT_COLUMNS, WORKOUT_CONTENT
 
@@ -136,11 +136,6 @@ def dedup_workouts(rows: DataFrame, archives: DataFrame) -> DataFrame:
     return first.withColumn("local_date", local_date("start_raw")).select(*WORKOUT_COLUMNS)
 
 
-def workout_minutes_exact(df: DataFrame) -> DataFrame:
-    """Adds ``minutes_exact``: the duration text as an exact decimal, for rounded sums."""
-    return df.withColumn("minutes_exact", exact_decimal("duration_text"))
-
-
 def new_rows(existing: DataFrame, incoming: DataFrame, content: list[str] = RECORD_CONTENT
              ) -> DataFrame:
     """Rows of ``incoming`` whose subject and content match no row of ``existing``.

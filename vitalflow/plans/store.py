@@ -29,7 +29,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.functions import content_hash, local_date
+from vitalflow.functions import content_hash
 from vitalflow.operators import snapshots
 from vitalflow.operators.joins import broadcast_if_small
 from vitalflow.schema import (
@@ -190,7 +190,8 @@ def write_batch_workouts(spark: SparkSession, root: str, batch: str, parsed: Dat
     _write_workouts(new, root, batch)
 
 
-def _write_log(audit: DataFrame, root: str, run: str, batch: str | None = None) -> None:
+def write_ingest_log(audit: DataFrame, root: str, run: str, batch: str | None = None) -> None:
+    """Write one run's audit rows to the ingest log (overwriting that run's folder)."""
     (audit.withColumn("batch", F.lit(batch or run)).withColumn("loaded_at", F.current_timestamp())
      .coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "ingest_log", f"run={run}")))
 
@@ -228,7 +229,7 @@ def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries:
         parsed = spark.read.schema(arch.PARSED_SCHEMA).parquet(
             os.path.join(root, "staging", batch, "parsed"))
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        _write_log(arch.ingest_audit(manifest, parsed), root, f"{batch}.{stamp}", batch)
+        write_ingest_log(arch.ingest_audit(manifest, parsed), root, f"{batch}.{stamp}", batch)
         return batch
     parsed = stage_parse(spark, root, batch, archives, selected)
     audit = arch.ingest_audit(manifest, parsed)
@@ -236,7 +237,7 @@ def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries:
      .parquet(os.path.join(root, "quarantine", f"batch={batch}")))
     write_batch_records(spark, root, batch, parsed, archives)
     write_batch_workouts(spark, root, batch, parsed, archives)
-    _write_log(audit, root, batch, batch)
+    write_ingest_log(audit, root, batch, batch)
     _commit(spark, root, batch, len(set(archive_ids)))
     return batch
 
@@ -248,7 +249,3 @@ def stored_record_columns(df: DataFrame) -> DataFrame:
 
 def stored_workout_columns(df: DataFrame) -> DataFrame:
     return df.select(*WORKOUT_COLUMNS)
-
-
-def restore_local_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("local_date", local_date("start_raw"))
