@@ -130,13 +130,16 @@ def document_parser(schema_ddl: str = PARSED_SCHEMA, batch_rows: int = BATCH_ROW
 
         seen: set = set()
         for batch in batches:
-            d = batch.to_pydict()
-            for archive_id, subject_id, path, content in zip(
-                    d["archive_id"], d["subject_id"], d["path"], d["content"]):
+            ids = batch.column("archive_id").to_pylist()
+            subjects = batch.column("subject_id").to_pylist()
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content")
+            for row, (archive_id, subject_id, path) in enumerate(zip(ids, subjects, paths)):
                 if archive_id in seen:
                     continue
                 seen.add(archive_id)
-                data = (content or "").encode("utf-8")
+                # One document is turned into Python text at a time.
+                data = (contents[row].as_py() or "").encode("utf-8")
                 if not well_formed(data):
                     yield to_batch([(archive_id, subject_id, path, k_status, None, None, None,
                                      None, None, None, None, None, None, None, 0, 0, malformed)])
