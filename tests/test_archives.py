@@ -161,3 +161,13 @@ def test_empty_type_round_trips_through_the_store(spark, tmp_path):
     root = os.path.join(str(tmp_path), "store")
     store.initialize_store(spark, root, rows, workouts, archives)
     assert [r["type"] for r in store.read_records(spark, root).collect()] == [""]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_manifest_matches_sql(spark, folder):
+    from tests.conftest import assert_same_rows, sql_frame
+    from vitalflow.plans.loading_sql import ARCHIVE_MANIFEST_SQL
+
+    d = os.path.join(data_root(), folder)
+    actual = loading.archive_manifest(spark, d).toPandas()
+    assert_same_rows(actual, sql_frame(d, ARCHIVE_MANIFEST_SQL))
