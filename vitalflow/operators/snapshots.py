@@ -214,6 +214,18 @@ def newest_archives(rows: DataFrame, archives: DataFrame) -> DataFrame:
                           ).alias("newest_path")))
 
 
+def mark_newest(rows: DataFrame, newest: DataFrame) -> DataFrame:
+    """Adds ``_in_newest``: whether the row came from its subject's newest archive.
+
+    Joined on (subject, path), so if the per-subject table is too large to broadcast, the
+    fallback shuffle spreads rows by archive rather than by subject.
+    """
+    marks = newest.select("subject_id", F.col("newest_path").alias("path"),
+                          F.lit(True).alias("_in_newest"))
+    return (rows.join(broadcast_if_small(marks), ["subject_id", "path"], "left")
+            .withColumn("_in_newest", F.coalesce(F.col("_in_newest"), F.lit(False))))
+
+
 def dropped_by_newer_export(rows: DataFrame, archives: DataFrame) -> DataFrame:
     """Stored records that the subject's newest loaded export no longer contains.
 
@@ -221,12 +233,11 @@ def dropped_by_newer_export(rows: DataFrame, archives: DataFrame) -> DataFrame:
     rows came from that archive; the group's winner is counted when none did.
     """
     newest = newest_archives(rows, archives)
-    tagged = rows.join(broadcast_if_small(newest), "subject_id", "left").withColumn(
-        "_in_newest", F.col("path") == F.col("newest_path"))
-    ranked, keys = rank_by_arrival(tagged, archives, RECORD_CONTENT, RECORD_NEVER_NULL)
+    ranked, keys = rank_by_arrival(mark_newest(rows, newest), archives, RECORD_CONTENT,
+                                   RECORD_NEVER_NULL)
     whole = Window.partitionBy(*keys)
     marked = ranked.withColumn("_present", F.max("_in_newest").over(whole))
-    return (marked.where((F.col("_rn") == 1) & ~F.col("_present"))
-            .groupBy("subject_id", "newest_path", "type")
-            .agg(F.count(F.lit(1)).alias("n_absent"))
+    absent = (marked.where((F.col("_rn") == 1) & ~F.col("_present"))
+              .groupBy("subject_id", "type").agg(F.count(F.lit(1)).alias("n_absent")))
+    return (absent.join(broadcast_if_small(newest), "subject_id", "left")
             .select("subject_id", "newest_path", "type", "n_absent"))

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.operators import metrics, prepare, sleep, snapshots, workouts
-from vitalflow.operators.joins import broadcast_if_small
+from vitalflow.operators import intervals, metrics, prepare, sleep, snapshots, workouts
 from vitalflow.schema import (
     BODY_MASS, CUMULATIVE_TYPES, HEART_RATE, HRV, QUANTITY_PREFIX, RESTING_HR, SLEEP_TYPE,
     STEPS, VO2MAX, ACTIVE_ENERGY,
@@ -67,11 +66,9 @@ def merge_workout_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_newest(rows, archives, dedup, content):
-    newest = snapshots.newest_archives(rows, archives)
-    tagged = rows.join(broadcast_if_small(newest), "subject_id", "left")
-    is_new = F.col("path") == F.col("newest_path")
-    older = tagged.where(~is_new).drop("newest_path")
-    latest = tagged.where(is_new).drop("newest_path")
+    tagged = snapshots.mark_newest(rows, snapshots.newest_archives(rows, archives))
+    older = tagged.where(~F.col("_in_newest")).drop("_in_newest")
+    latest = tagged.where(F.col("_in_newest")).drop("_in_newest")
     return snapshots.merge_snapshots(dedup(older, archives), dedup(latest, archives), content)
 
 
@@ -339,6 +336,4 @@ def workout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_priority_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of cumulative metrics merged per moment by device priority."""
-    from vitalflow.operators.intervals import interval_priority_merge as merge
-
-    return merge(stored_records(spark, data_dir), CUMULATIVE_TYPES)
+    return intervals.interval_priority_merge(stored_records(spark, data_dir), CUMULATIVE_TYPES)

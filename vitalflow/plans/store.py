@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.functions import content_hash
 from vitalflow.operators import snapshots
-from vitalflow.operators.joins import broadcast_if_small
+from vitalflow.operators.joins import small_enough
 from vitalflow.schema import (
     RECORD_COLUMNS, RECORD_CONTENT, WORKOUT_COLUMNS, WORKOUT_CONTENT,
 )
@@ -158,11 +158,16 @@ def batch_id(archive_ids: list[int]) -> str:
 
 
 def _new_against_store(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Incoming rows whose (subject, key) is not stored. Only the stored keys of the
-    incoming subjects are read and shuffled."""
+    """Incoming rows whose (subject, key) is not stored.
+
+    Only the key columns of the store are read. When the incoming subjects are few
+    enough to broadcast, the store's keys are first cut to those subjects; otherwise
+    the anti join runs on (subject, key) directly, so no shuffle is keyed by subject.
+    """
+    keys = stored.select("subject_id", "key")
     subjects = incoming.select("subject_id").distinct()
-    keys = stored.select("subject_id", "key").join(broadcast_if_small(subjects), "subject_id",
-                                                  "left_semi")
+    if small_enough(subjects):
+        keys = keys.join(F.broadcast(subjects), "subject_id", "left_semi")
     return incoming.join(keys, ["subject_id", "key"], "left_anti")
 
 

@@ -90,7 +90,7 @@ def archive_manifest(archives: DataFrame, entries: DataFrame) -> DataFrame:
     subjects = archive_subjects(archives).drop("received_at")
     return (per_archive.join(broadcast_if_small(subjects), "archive_id", "left")
             .select("archive_id",
-                    F.coalesce("subject_id", F.lit(None).cast("string")).alias("subject_id"),
+                    "subject_id",
                     "path",
                     main["entry_name"].alias("main_entry"),
                     main["entry_order"].alias("main_order"),
