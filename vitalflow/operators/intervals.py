@@ -100,20 +100,20 @@ def interval_sweeper():
     def sweep(batches):
         import pandas as pd
 
-        carry = None
+        pending: list = []
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
             last = (pdf["subject_id"] == pdf["subject_id"].iloc[-1]) & \
                 (pdf["type"] == pdf["type"].iloc[-1]) & (pdf["bucket"] == pdf["bucket"].iloc[-1])
-            carry = pdf[last]
             done = pdf[~last]
             if not done.empty:
-                yield sweep_frame(done.reset_index(drop=True))
-        if carry is not None and not carry.empty:
-            yield sweep_frame(carry.reset_index(drop=True))
+                # Rows before the batch's last group complete every pending group.
+                yield sweep_frame(pd.concat(pending + [done], ignore_index=True))
+                pending = []
+            pending.append(pdf[last])
+        if pending:
+            yield sweep_frame(pd.concat(pending, ignore_index=True))
 
     return sweep
 

@@ -184,23 +184,19 @@ def announcements_dedup(archives: DataFrame) -> DataFrame:
 def snapshot_overlap_stats(rows: DataFrame, archives: DataFrame) -> DataFrame:
     """Per loaded archive: rows parsed, rows new to the store, rows seen before.
 
-    One pass of the de-duplication window: a row is new when it wins its content group;
-    copies of one (path, position) are adjacent in the window and counted once.
+    ``n_rows`` counts distinct positions of the path and ``n_new`` the stored records whose
+    winning row came from it. Both are aggregates that combine map-side, so neither a
+    large archive nor a sample copied many times is ever handled whole by one task.
     """
-    ranked, keys = rank_by_arrival(rows, archives, RECORD_CONTENT, RECORD_NEVER_NULL)
-    # Copies of one (path, position) share their content and arrival, so they have
-    # consecutive ranks; a row whose predecessor has the same path and position is a copy.
-    w = Window.partitionBy(*keys).orderBy("_rn")
-    flagged = ranked.withColumn(
-        "_copy", (F.lag("path").over(w) == F.col("path"))
-        & (F.lag("position").over(w) == F.col("position")))
-    per_path = flagged.groupBy("path").agg(
-        F.first("subject_id").alias("subject_id"),
-        F.min("received_at").alias("received_at"),
-        F.count_if(~F.coalesce(F.col("_copy"), F.lit(False))).alias("n_rows"),
-        F.count_if(F.col("_rn") == 1).alias("n_new"))
-    return per_path.select("subject_id", "path", "received_at", "n_rows", "n_new",
-                           (F.col("n_rows") - F.col("n_new")).alias("n_seen"))
+    parsed = rows.groupBy("path", "position").agg(F.first("subject_id").alias("subject_id")) \
+        .groupBy("path").agg(F.first("subject_id").alias("subject_id"),
+                             F.count(F.lit(1)).alias("n_rows"))
+    new = dedup_records(rows, archives).groupBy("path").agg(F.count(F.lit(1)).alias("n_new"))
+    arrivals = broadcast_if_small(archive_arrivals(archives))
+    out = parsed.join(new, "path", "left").join(arrivals, "path", "left")
+    n_new = F.coalesce(F.col("n_new"), F.lit(0))
+    return out.select("subject_id", "path", "received_at", "n_rows", n_new.alias("n_new"),
+                      (F.col("n_rows") - n_new).alias("n_seen"))
 
 
 def newest_archives(rows: DataFrame, archives: DataFrame) -> DataFrame:
@@ -229,15 +225,14 @@ def mark_newest(rows: DataFrame, newest: DataFrame) -> DataFrame:
 def dropped_by_newer_export(rows: DataFrame, archives: DataFrame) -> DataFrame:
     """Stored records that the subject's newest loaded export no longer contains.
 
-    One window pass: a content group is present in the newest export when any of its
-    rows came from that archive; the group's winner is counted when none did.
+    A stored record is one (subject, content) group, so this is one aggregate over the
+    groups: whether any of the group's rows came from the newest archive. It combines
+    map-side, so many copies of one sample are reduced before the shuffle.
     """
     newest = newest_archives(rows, archives)
-    ranked, keys = rank_by_arrival(mark_newest(rows, newest), archives, RECORD_CONTENT,
-                                   RECORD_NEVER_NULL)
-    whole = Window.partitionBy(*keys)
-    marked = ranked.withColumn("_present", F.max("_in_newest").over(whole))
-    absent = (marked.where((F.col("_rn") == 1) & ~F.col("_present"))
+    keyed, keys = _keyed(mark_newest(rows, newest), RECORD_CONTENT, RECORD_NEVER_NULL)
+    groups = keyed.groupBy(*keys).agg(F.max("_in_newest").alias("_present"))
+    absent = (groups.where(~F.col("_present"))
               .groupBy("subject_id", "type").agg(F.count(F.lit(1)).alias("n_absent")))
     return (absent.join(broadcast_if_small(newest), "subject_id", "left")
             .select("subject_id", "newest_path", "type", "n_absent"))
