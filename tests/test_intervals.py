@@ -95,3 +95,15 @@ def test_merge_is_between_dominant_and_naive(spark, sf001):
     j = merged.join(naive, ["subject_id", "local_date"])
     assert j.count() > 0
     assert j.where(F.col("value") > F.col("naive") + 1e-6).count() == 0
+
+
+def test_groups_cut_by_batch_edges(spark):
+    """Tiny Arrow batches cut groups across batches; the carried-over rows must give
+    the same result."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        test_merge_matches_brute_force(spark)
+    finally:
+        spark.conf.set(key, before)
