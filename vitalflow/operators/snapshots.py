@@ -41,7 +41,10 @@ def with_arrival(rows: DataFrame, archives: DataFrame,
     The arrival table has one row per archive file; it is broadcast only when its size
     is checked to be small, otherwise the planner's shuffle join is used.
     """
-    arrivals = broadcast_if_small(archive_arrivals(archives), max_broadcast_rows)
+    arrivals = archive_arrivals(archives)
+    # Announcements outnumber the paths they announce, so counting them bounds the size.
+    if small_enough(archives.select("path"), max_broadcast_rows):
+        arrivals = F.broadcast(arrivals)
     return rows.join(arrivals, "path", "left")
 
 
@@ -87,7 +90,8 @@ def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
     Returns the frame and the names of its content-key columns (``_k_*`` helpers included).
     """
     arrivals = archive_arrivals(archives)
-    if small_enough(arrivals, max_broadcast_rows):
+    # Announcements outnumber the paths they announce, so counting them bounds the size.
+    if small_enough(archives.select("path"), max_broadcast_rows):
         numbered = arrivals.select("path", "received_at", F.row_number().over(
             Window.orderBy(F.col("received_at").asc_nulls_last(), "path")).alias("_arrival"))
         joined = (rows.join(F.broadcast(numbered), "path", "left")
