@@ -41,6 +41,7 @@ CASES = [
     (A.vo2max_monthly, S.MONTHLY_VO2MAX_SQL),
     (A.metric_daily_rollup, S.METRIC_DAILY_ROLLUP_SQL),
     (A.overcount_ratio, S.OVERCOUNT_RATIO_SQL),
+    (A.source_share_daily, S.SOURCE_SHARE_DAILY_SQL),
     (A.sleep_nights, S.SLEEP_NIGHTS_SQL),
     (A.night_bedtimes, S.NIGHT_BEDTIMES_SQL),
     (A.workout_summary, S.WORKOUT_SUMMARY_SQL),

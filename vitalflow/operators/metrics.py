@@ -156,6 +156,24 @@ def metric_daily_rollup(records: DataFrame) -> DataFrame:
         F.col("n_sources").cast("long").alias("n_sources"))
 
 
+def source_shares(records: DataFrame, types: list[str]) -> DataFrame:
+    """Per subject, cumulative metric, day and device: sample count, total, the device's
+    share of the day's all-device total, and whether it is the day's dominant device.
+
+    Shows how much of a day the dominant-device rule leaves out when devices split it.
+    One window per (subject, type, day) over per-device totals.
+    """
+    sel = records.where(F.col("type").isin(types) & F.col("local_date").isNotNull())
+    per_source = source_daily_totals(sel, by_type=True)
+    day = Window.partitionBy("subject_id", "type", "local_date")
+    ranked = (per_source.withColumn("_rn", F.row_number().over(day.orderBy(*dominance_order())))
+              .withColumn("_day_total", F.sum("total_exact").over(day)))
+    share = F.when(F.col("_day_total") != 0,
+                   F.col("total_exact").cast("double") / F.col("_day_total").cast("double"))
+    return ranked.select("subject_id", "type", "local_date", "source", "n", "total",
+                         share.alias("share"), (F.col("_rn") == 1).alias("dominant"))
+
+
 def overcount_ratio(records: DataFrame, types: list[str]) -> DataFrame:
     """Per subject and cumulative metric: naive all-device sum, dominant-device sum and
     ``overcount = naive / dedup - 1`` (NULL when the dedup sum is NULL or 0)."""

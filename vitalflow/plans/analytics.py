@@ -210,6 +210,11 @@ def metric_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_daily_rollup(stored_records(spark, data_dir))
 
 
+def source_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's share of the day's all-device total for the cumulative metrics."""
+    return metrics.source_shares(stored_records(spark, data_dir), CUMULATIVE_TYPES)
+
+
 def overcount_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the naive all-device sum over-counts, per subject and cumulative metric."""
     return metrics.overcount_ratio(stored_records(spark, data_dir), CUMULATIVE_TYPES)

@@ -185,6 +185,18 @@ FROM naive n JOIN dd d USING (subject_id, type)
 WHERE n.type IN ('HKQuantityTypeIdentifierStepCount', 'HKQuantityTypeIdentifierActiveEnergyBurned',
                  'HKQuantityTypeIdentifierDistanceWalkingRunning')"""
 
+SOURCE_SHARE_DAILY_SQL = f"""WITH {STORED}, {DAILY_TOTALS},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY subject_id, type, local_date
+                       ORDER BY n DESC, total_exact DESC NULLS LAST, source ASC NULLS LAST) AS rk,
+                  sum(total_exact) OVER (PARTITION BY subject_id, type, local_date) AS day_total
+           FROM daily)
+SELECT subject_id, type, local_date, source, n, CAST(total_exact AS DOUBLE) AS total,
+       CASE WHEN day_total <> 0 THEN CAST(total_exact AS DOUBLE) / CAST(day_total AS DOUBLE) END AS share,
+       rk = 1 AS dominant
+FROM ranked
+WHERE type IN ('HKQuantityTypeIdentifierStepCount', 'HKQuantityTypeIdentifierActiveEnergyBurned',
+               'HKQuantityTypeIdentifierDistanceWalkingRunning')"""
+
 SEGMENTS = f"""
 segments AS (
   SELECT subject_id, source, value, {_f(WALL_CLOCK, c='start_raw')} AS start_local,
