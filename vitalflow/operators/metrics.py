@@ -137,15 +137,15 @@ def metric_daily_rollup(records: DataFrame) -> DataFrame:
         F.sum(num).alias("_sum"), F.count(num).alias("_cnt"),
         F.min(num).alias("_min"), F.max(num).alias("_max"))
     day = Window.partitionBy("subject_id", "type", "local_date")
-    ranked = (per_source
-              .withColumn("_rn", F.row_number().over(day.orderBy(*dominance_order())))
-              .withColumn("sum_all", F.sum("total_exact").over(day))
-              .withColumn("_sum_d", F.sum("_sum").over(day))
-              .withColumn("_cnt_d", F.sum("_cnt").over(day))
-              .withColumn("min_value", F.min("_min").over(day))
-              .withColumn("max_value", F.max("_max").over(day))
-              .withColumn("n_samples", F.sum("n").over(day))
-              .withColumn("n_sources", F.count(F.lit(1)).over(day)))
+    ranked = per_source.withColumns({
+        "_rn": F.row_number().over(day.orderBy(*dominance_order())),
+        "sum_all": F.sum("total_exact").over(day),
+        "_sum_d": F.sum("_sum").over(day),
+        "_cnt_d": F.sum("_cnt").over(day),
+        "min_value": F.min("_min").over(day),
+        "max_value": F.max("_max").over(day),
+        "n_samples": F.sum("n").over(day),
+        "n_sources": F.count(F.lit(1)).over(day)})
     return ranked.where(F.col("_rn") == 1).select(
         "subject_id", "type", "local_date",
         F.col("total_exact").cast("double").alias("sum_dedup"),

@@ -55,25 +55,22 @@ def _keyed(rows: DataFrame, content: list[str], never_null: tuple[str, ...]):
     Window keys must be plain columns for the optimizer to push filters below the window;
     keeping only key and flag means the shuffle carries each value once.
     """
-    names = []
-    cols = content_key_columns(content, never_null)
-    for name, expr in zip(content, cols):
+    names, added, dropped = [], {}, []
+    for name, expr in zip(content, content_key_columns(content, never_null)):
         if name in never_null:
             names.append(name)
         else:
-            key = f"_k_{name}"
-            rows = (rows.withColumn(key, expr).withColumn(f"_n_{name}", F.col(name).isNull())
-                    .drop(name))
-            names.append(key)
-    return rows, ["subject_id"] + names
+            added[f"_k_{name}"] = expr
+            added[f"_n_{name}"] = F.col(name).isNull()
+            dropped.append(name)
+            names.append(f"_k_{name}")
+    return rows.withColumns(added).drop(*dropped), ["subject_id"] + names
 
 
 def _restore(df: DataFrame, content: list[str], never_null: tuple[str, ...]) -> DataFrame:
     """Rebuild the nullable content columns, as written, from key and NULL flag."""
-    for name in content:
-        if name not in never_null:
-            df = df.withColumn(name, F.when(~F.col(f"_n_{name}"), F.col(f"_k_{name}")))
-    return df
+    return df.withColumns({name: F.when(~F.col(f"_n_{name}"), F.col(f"_k_{name}"))
+                           for name in content if name not in never_null})
 
 
 def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
