@@ -32,13 +32,16 @@ def instant_seconds(raw) -> F.Column:
     return F.unix_seconds(ts)
 
 
-def source_priority(samples: DataFrame, priority: list[str] | None = None) -> DataFrame:
+def source_priority(samples: DataFrame, priority: list[str] | None = None,
+                    counted=None) -> DataFrame:
     """``subject_id, type, source, priority`` (1 is the highest).
 
     Sources named in ``priority`` come first, in that order; the rest follow by sample
-    count (most first), then name, NULL last.
+    count (most first), then name, NULL last. ``counted`` (a boolean column) limits
+    which samples are counted.
     """
-    counts = samples.groupBy("subject_id", "type", "source").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.count(F.lit(1)) if counted is None else F.count_if(counted)
+    counts = samples.groupBy("subject_id", "type", "source").agg(n.alias("_n"))
     listed = F.lit(len(priority or []))
     for i, s in enumerate(reversed(priority or [])):
         listed = F.when(F.col("source") == s, F.lit(len(priority) - 1 - i)).otherwise(listed)
@@ -132,37 +135,35 @@ def interval_priority_merge(records: DataFrame, types: list[str],
            .select("subject_id", "type", "source", "local_date",
                    lenient_number("value").alias("x"),
                    instant_seconds("start_raw").alias("s"),
-                   instant_seconds("end_raw").alias("e")))
-    placed = sel.where(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") > F.col("s")))
-    ranks = broadcast_if_small(source_priority(placed, priority).select(
+                   instant_seconds("end_raw").alias("e"))
+           .withColumn("_placed", F.coalesce(F.col("e") > F.col("s"), F.lit(False))))
+    # Every branch below reads ``sel`` unfiltered and tells placed from unplaced samples
+    # by a flag, so all of them share one de-duplication.
+    ranks = broadcast_if_small(source_priority(sel, priority, F.col("_placed")).select(
         F.col("subject_id").alias("_rs"), F.col("type").alias("_rt"),
         F.col("source").alias("_rsrc"), "priority"))
     # NULL is a source of its own, so the source is matched NULL-safely.
-    ranked = placed.join(ranks, (F.col("subject_id") == F.col("_rs")) & (F.col("type") == F.col("_rt"))
-                         & F.col("source").eqNullSafe(F.col("_rsrc")), "left") \
+    ranked = sel.join(ranks, (F.col("subject_id") == F.col("_rs")) & (F.col("type") == F.col("_rt"))
+                      & F.col("source").eqNullSafe(F.col("_rsrc")), "left") \
         .drop("_rs", "_rt", "_rsrc")
-    # Cut each sample at the UTC hours it spans; a group is one subject-metric-hour.
+    # Cut each placed sample at the UTC hours it spans; a group is one subject-metric-hour.
     b = F.lit(BUCKET_SECONDS)
-    pieces = (ranked.withColumn("bucket", F.explode(F.sequence(
-        F.floor(F.col("s") / b), F.floor((F.col("e") - 1) / b))))
-        .withColumn("lo", F.greatest(F.col("s"), F.col("bucket") * b))
-        .withColumn("hi", F.least(F.col("e"), (F.col("bucket") + 1) * b)))
+    hours = F.when(F.col("_placed"), F.sequence(F.floor(F.col("s") / b),
+                                                F.floor((F.col("e") - 1) / b)))
+    pieces = (ranked.withColumn("bucket", F.explode(hours))
+              .withColumns({"lo": F.greatest(F.col("s"), F.col("bucket") * b),
+                            "hi": F.least(F.col("e"), (F.col("bucket") + 1) * b)}))
     keys = ["subject_id", "type", "bucket"]
     swept = (pieces.select(*keys, "local_date", "x", "s", "e", "lo", "hi", "priority")
              .repartition(*keys).sortWithinPartitions(*keys)
              .mapInPandas(interval_sweeper(), SWEEP_SCHEMA))
     kept = swept.groupBy("subject_id", "type", "local_date").agg(
         F.sum("share").alias("value"), F.sum("kept").cast("long").alias("covered_seconds"))
-    counts = placed.groupBy("subject_id", "type", "local_date").agg(
-        F.count(F.lit(1)).alias("n_samples"), F.count_distinct("source").alias("n_sources"))
-    merged = counts.join(kept, ["subject_id", "type", "local_date"], "left")
-    unplaced = (sel.where(~(F.col("s").isNotNull() & F.col("e").isNotNull()
-                            & (F.col("e") > F.col("s"))))
-                .groupBy("subject_id", "type", "local_date").agg(
-                    F.count(F.lit(1)).alias("unplaced")))
-    out = merged.join(unplaced, ["subject_id", "type", "local_date"], "full")
-    return out.select("subject_id", "type", "local_date", "value",
-                      F.coalesce("n_samples", F.lit(0)).alias("n_samples"),
-                      F.coalesce("n_sources", F.lit(0)).alias("n_sources"),
+    counts = sel.groupBy("subject_id", "type", "local_date").agg(
+        F.count_if(F.col("_placed")).alias("n_samples"),
+        F.count_distinct(F.when(F.col("_placed"), F.col("source"))).alias("n_sources"),
+        F.count_if(~F.col("_placed")).alias("unplaced"))
+    out = counts.join(kept, ["subject_id", "type", "local_date"], "left")
+    return out.select("subject_id", "type", "local_date", "value", "n_samples", "n_sources",
                       F.coalesce("covered_seconds", F.lit(0)).alias("covered_seconds"),
-                      F.coalesce("unplaced", F.lit(0)).alias("unplaced"))
+                      "unplaced")

@@ -340,5 +340,11 @@ def workout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interval_priority_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals of cumulative metrics merged per moment by device priority."""
-    return intervals.interval_priority_merge(stored_records(spark, data_dir), CUMULATIVE_TYPES)
+    """Daily totals of cumulative metrics merged per moment by device priority.
+
+    The merge reads its samples in several branches; the de-duplicated samples are
+    checkpointed once (to the session's checkpoint folder) so no branch repeats the
+    de-duplication.
+    """
+    recs = stored_records(spark, data_dir).where(F.col("type").isin(CUMULATIVE_TYPES))
+    return intervals.interval_priority_merge(recs.checkpoint(), CUMULATIVE_TYPES)
