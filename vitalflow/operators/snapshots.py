@@ -75,7 +75,8 @@ def _restore(df: DataFrame, content: list[str], never_null: tuple[str, ...]) ->
 
 def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
                     never_null: tuple[str, ...],
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, list[str]]:
+                    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                    first_by: list | None = None) -> tuple[DataFrame, list[str]]:
     """Rows with ``_rn``: their rank in arrival order among rows of equal subject and content.
 
     When the arrival table (one row per archive file) is checked to be small, archives
@@ -84,6 +85,9 @@ def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
     (the path only breaks ties between unannounced archives). Otherwise the arrival
     time and path themselves order the rows, after a shuffle join.
 
+    ``first_by`` columns, when given, order rows ahead of the arrival order (a phase:
+    rows of an earlier phase win whatever their arrival).
+
     Returns the frame and the names of its content-key columns (``_k_*`` helpers included).
     """
     arrivals = archive_arrivals(archives)
@@ -98,7 +102,7 @@ def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
         joined = rows.join(arrivals, "path", "left")
         order = arrival_order()
     keyed, keys = _keyed(joined, content, never_null)
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(list(first_by or []) + order))
     return _restore(keyed.withColumn("_rn", F.row_number().over(w)), content, never_null), keys
 
 
@@ -150,6 +154,22 @@ def new_rows(existing: DataFrame, incoming: DataFrame, content: list[str] = RECO
     return incoming.join(exist_keys, cond, "left_anti")
 
 
+def merge_in_phases(rows: DataFrame, archives: DataFrame, phase: str,
+                    content: list[str] = RECORD_CONTENT,
+                    never_null: tuple[str, ...] = RECORD_NEVER_NULL) -> DataFrame:
+    """Merge snapshots in phases in one pass: rows of a lower ``phase`` are stored first
+    and win; a later phase adds only contents not stored yet, its own repeats collapsed
+    to its first arrival; stored rows stay even when a later phase lacks them.
+
+    The same result as de-duplicating each phase and merging it into the store with
+    ``merge_snapshots``, phase after phase, but with one window instead of one shuffle
+    join per phase. Returns the rows with their helper columns dropped.
+    """
+    ranked, _ = rank_by_arrival(rows, archives, content, never_null,
+                                first_by=[F.col(phase).asc()])
+    return _drop_helpers(ranked.where(F.col("_rn") == 1)).drop(phase)
+
+
 def merge_snapshots(existing: DataFrame, incoming: DataFrame,
                     content: list[str] = RECORD_CONTENT) -> DataFrame:
     """Accumulated history: stored rows win and stay, even if ``incoming`` no longer has

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.operators import intervals, metrics, prepare, sleep, snapshots, workouts
+from vitalflow.functions import local_date
 from vitalflow.schema import (
-    BODY_MASS, CUMULATIVE_TYPES, HEART_RATE, HRV, QUANTITY_PREFIX, RESTING_HR, SLEEP_TYPE,
+    RECORD_COLUMNS, WORKOUT_COLUMNS, BODY_MASS, CUMULATIVE_TYPES, HEART_RATE, HRV, QUANTITY_PREFIX, RESTING_HR, SLEEP_TYPE,
     STEPS, VO2MAX, ACTIVE_ENERGY,
 )
 from vitalflow.sources import read_table
@@ -46,30 +47,31 @@ def dedup_workouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_record_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's history built by merging snapshots in arrival order.
+    """Each subject's history built by merging its snapshots in arrival order.
 
-    All archives but each subject's newest form the store; the newest is merged into it
-    with stored rows winning. By construction this equals the de-duplicated store.
+    All archives but each subject's newest form the store; the newest is merged into it,
+    stored rows winning and rows it lacks kept. Done as one phased window (the newest
+    archive is the later phase); by construction it equals the de-duplicated store.
     """
     rows = read_table(spark, data_dir, "record_rows")
     archives = read_table(spark, data_dir, "export_archives")
-    return _merge_newest(rows, archives, snapshots.dedup_records,
-                         snapshots.RECORD_CONTENT)
+    merged = _merge_newest(rows, archives, snapshots.RECORD_CONTENT, snapshots.RECORD_NEVER_NULL)
+    return merged.withColumn("local_date", local_date("start_raw")).select(*RECORD_COLUMNS)
 
 
 def merge_workout_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``merge_record_snapshots`` for workouts."""
-    rows = read_table(spark, data_dir, "workout_rows")
+    rows = snapshots.workout_fields(read_table(spark, data_dir, "workout_rows"))
     archives = read_table(spark, data_dir, "export_archives")
-    return _merge_newest(rows, archives, snapshots.dedup_workouts,
-                         snapshots.WORKOUT_CONTENT)
+    merged = _merge_newest(rows, archives, snapshots.WORKOUT_CONTENT,
+                           snapshots.WORKOUT_NEVER_NULL)
+    return merged.withColumn("local_date", local_date("start_raw")).select(*WORKOUT_COLUMNS)
 
 
-def _merge_newest(rows, archives, dedup, content):
+def _merge_newest(rows, archives, content, never_null):
     tagged = snapshots.mark_newest(rows, snapshots.newest_archives(rows, archives))
-    older = tagged.where(~F.col("_in_newest")).drop("_in_newest")
-    latest = tagged.where(F.col("_in_newest")).drop("_in_newest")
-    return snapshots.merge_snapshots(dedup(older, archives), dedup(latest, archives), content)
+    return snapshots.merge_in_phases(tagged.withColumn("_phase", F.col("_in_newest").cast("int"))
+                                     .drop("_in_newest"), archives, "_phase", content, never_null)
 
 
 def dropped_by_newer_export(spark: SparkSession, data_dir: str) -> DataFrame:
