@@ -61,11 +61,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Ids of committed batches (store metadata: one row per load)."""
+    """Ids of committed batches: commit folders whose write finished (``_SUCCESS``).
+
+    Read from the file listing, without a Spark job.
+    """
     path = os.path.join(root, "commits")
     if not _exists(spark, path):
         return []
-    return [r["batch"] for r in spark.read.parquet(path).select("batch").distinct().collect()]
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(name[len("batch="):])
+    return sorted(out)
 
 
 def _commit(spark: SparkSession, root: str, batch: str, n_archives: int) -> None:
@@ -171,12 +183,21 @@ def _new_against_store(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.join(keys, ["subject_id", "key"], "left_anti")
 
 
+def stage_manifest(spark: SparkSession, root: str, batch: str, archives: DataFrame,
+                   entries: DataFrame) -> DataFrame:
+    """Write the batch's archive manifest (one row per archive) under its staging folder
+    and read it back, so the parse, the audit and the quarantine share it."""
+    path = os.path.join(root, "staging", batch, "manifest")
+    arch.archive_manifest(archives, entries).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stage_parse(spark: SparkSession, root: str, batch: str, archives: DataFrame,
-                entries: DataFrame) -> DataFrame:
+                entries: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Parse the archives once and write the parse under the batch's staging folder,
     so the records, the workouts and the audit read one materialised parse."""
     path = os.path.join(root, "staging", batch, "parsed")
-    arch.parse_archives(archives, entries).write.mode("overwrite").parquet(path)
+    arch.parse_archives(archives, entries, manifest=manifest).write.mode("overwrite").parquet(path)
     return spark.read.schema(arch.PARSED_SCHEMA).parquet(path)
 
 
@@ -227,16 +248,17 @@ def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries:
                        entries.select("archive_id").distinct().collect()]
     batch = batch or batch_id(archive_ids)
     selected = entries.where(F.col("archive_id").isin(archive_ids))
-    manifest = arch.archive_manifest(archives, selected)
     if batch in committed_batches(spark, root):
         if not log_repeat:
             return batch
-        parsed = spark.read.schema(arch.PARSED_SCHEMA).parquet(
-            os.path.join(root, "staging", batch, "parsed"))
+        staging = os.path.join(root, "staging", batch)
+        parsed = spark.read.schema(arch.PARSED_SCHEMA).parquet(os.path.join(staging, "parsed"))
+        manifest = spark.read.parquet(os.path.join(staging, "manifest"))
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         write_ingest_log(arch.ingest_audit(manifest, parsed), root, f"{batch}.{stamp}", batch)
         return batch
-    parsed = stage_parse(spark, root, batch, archives, selected)
+    manifest = stage_manifest(spark, root, batch, archives, selected)
+    parsed = stage_parse(spark, root, batch, archives, selected, manifest)
     audit = arch.ingest_audit(manifest, parsed)
     (arch.quarantine(audit, manifest).write.mode("overwrite")
      .parquet(os.path.join(root, "quarantine", f"batch={batch}")))

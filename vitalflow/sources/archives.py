@@ -211,16 +211,17 @@ def main_documents(archives: DataFrame, entries: DataFrame,
     return docs.select("archive_id", "subject_id", "path", "content")
 
 
-def parse_archives(archives: DataFrame, entries: DataFrame, partitions: int | None = None
-                   ) -> DataFrame:
+def parse_archives(archives: DataFrame, entries: DataFrame, partitions: int | None = None,
+                   manifest: DataFrame | None = None) -> DataFrame:
     """Parse every main document into rows of ``PARSED_SCHEMA``.
 
     ``kind`` is ``record``, ``workout`` or ``status`` (one per parsed document, with its
     element counts or ``malformed_document``). ``partitions`` spreads the documents
     over that many parse tasks (default: the session's default parallelism). Copies of
-    an entry land in the same task and are parsed once.
+    an entry land in the same task and are parsed once. A ``manifest`` already built
+    from these archives may be passed in.
     """
-    docs = main_documents(archives, entries)
+    docs = main_documents(archives, entries, manifest)
     n = partitions or docs.sparkSession.sparkContext.defaultParallelism
     return docs.repartition(n, "archive_id").mapInArrow(document_parser(), PARSED_SCHEMA)
 
