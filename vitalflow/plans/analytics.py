@@ -16,6 +16,7 @@ from vitalflow.schema import (
     RECORD_COLUMNS, WORKOUT_COLUMNS, BODY_MASS, CUMULATIVE_TYPES, HEART_RATE, HRV, QUANTITY_PREFIX, RESTING_HR, SLEEP_TYPE,
     STEPS, VO2MAX, ACTIVE_ENERGY,
 )
+from vitalflow.plans import store
 from vitalflow.sources import read_table
 
 # Device name used to show the forced-source escape hatch of the quantity aggregate.
@@ -349,4 +350,4 @@ def interval_priority_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     de-duplication.
     """
     recs = stored_records(spark, data_dir).where(F.col("type").isin(CUMULATIVE_TYPES))
-    return intervals.interval_priority_merge(recs.checkpoint(), CUMULATIVE_TYPES)
+    return intervals.interval_priority_merge(store.checkpointed(recs), CUMULATIVE_TYPES)

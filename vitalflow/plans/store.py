@@ -48,6 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed (eagerly) to the session's checkpoint folder, cutting its
+    lineage so that several readers share one computation. The context's checkpoint
+    directory is taken from ``spark.checkpoint.dir`` when the context has none yet."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def new_store_root(spark: SparkSession, prefix: str = "store") -> str:
     """A fresh store folder under the session's checkpoint directory."""
     return os.path.join(checkpoint_root(spark), f"vitalflow-{prefix}-{uuid.uuid4().hex}")
