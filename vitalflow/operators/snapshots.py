@@ -24,6 +24,7 @@ from vitalflow.schema import RECORD_COLUMNS, RECORD_CONTENT, WORKOUT_COLUMNS, WO
 RECORD_NEVER_NULL = ("type", "start_raw")
 WORKOUT_NEVER_NULL = ("activity", "start_raw")
 
+
 def arrival_order():
     """Sort order of rows in arrival order: archive announcement, path, position."""
     return [F.col("received_at").asc_nulls_last(), F.col("path").asc(), F.col("position").asc()]
@@ -93,6 +94,7 @@ def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
     arrivals = archive_arrivals(archives)
     # Announcements outnumber the paths they announce, so counting them bounds the size.
     if small_enough(archives.select("path"), max_broadcast_rows):
+        # Numbered in one partition: the table was just checked to be small.
         numbered = arrivals.select("path", "received_at", F.row_number().over(
             Window.orderBy(F.col("received_at").asc_nulls_last(), "path")).alias("_arrival"))
         joined = (rows.join(F.broadcast(numbered), "path", "left")
