@@ -171,3 +171,22 @@ def test_manifest_matches_sql(spark, folder):
     d = os.path.join(data_root(), folder)
     actual = loading.archive_manifest(spark, d).toPandas()
     assert_same_rows(actual, sql_frame(d, ARCHIVE_MANIFEST_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_rows_complete_the_store(spark, folder):
+    """The store after a load is exactly the store before it plus the new rows."""
+    from vitalflow.plans import analytics
+    from vitalflow.schema import RECORD_COLUMNS, WORKOUT_COLUMNS
+
+    d = os.path.join(data_root(), folder)
+    root = loading._loaded_store(spark, d)
+    after = store.read_records(spark, root).select(*RECORD_COLUMNS)
+    before = analytics.dedup_records(spark, d).select(*RECORD_COLUMNS)
+    new = loading.new_record_rows(spark, d).select(*RECORD_COLUMNS)
+    both = before.unionByName(new)
+    assert after.exceptAll(both).count() == 0 and both.exceptAll(after).count() == 0
+    after_w = store.read_workouts(spark, root).select(*WORKOUT_COLUMNS)
+    both_w = analytics.dedup_workouts(spark, d).unionByName(
+        loading.new_workout_rows(spark, d).select(*WORKOUT_COLUMNS))
+    assert after_w.exceptAll(both_w).count() == 0 and both_w.exceptAll(after_w).count() == 0
