@@ -42,6 +42,7 @@ CASES = [
     (A.metric_daily_rollup, S.METRIC_DAILY_ROLLUP_SQL),
     (A.overcount_ratio, S.OVERCOUNT_RATIO_SQL),
     (A.source_share_daily, S.SOURCE_SHARE_DAILY_SQL),
+    (A.late_synced_records, S.LATE_SYNCED_RECORDS_SQL),
     (A.sleep_nights, S.SLEEP_NIGHTS_SQL),
     (A.night_bedtimes, S.NIGHT_BEDTIMES_SQL),
     (A.workout_summary, S.WORKOUT_SUMMARY_SQL),

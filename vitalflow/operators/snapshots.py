@@ -259,3 +259,23 @@ def dropped_by_newer_export(rows: DataFrame, archives: DataFrame) -> DataFrame:
               .groupBy("subject_id", "type").agg(F.count(F.lit(1)).alias("n_absent")))
     return (absent.join(broadcast_if_small(newest), "subject_id", "left")
             .select("subject_id", "newest_path", "type", "n_absent"))
+
+
+def late_synced(records: DataFrame, archives: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per subject and device: how many stored records arrived late, i.e. were first
+    delivered by an archive exported more than ``late_days`` days after their local day.
+
+    ``records`` are stored records (their ``path`` is the archive that first brought
+    them); the export day is the first ten characters of the archive's export timestamp,
+    from its earliest announcement. Output: ``subject_id, source, n_records, n_late,
+    max_lag_days`` (lag in days from the local day to the export day).
+    """
+    exports = announcements_dedup(archives).select(
+        "path", local_date("export_date_raw").alias("_export_day"))
+    dated = (records.where(F.col("local_date").isNotNull())
+             .join(broadcast_if_small(exports), "path", "left")
+             .withColumn("_lag", F.datediff("_export_day", "local_date")))
+    return dated.groupBy("subject_id", "source").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("_lag") > late_days).alias("n_late"),
+        F.max("_lag").alias("max_lag_days"))

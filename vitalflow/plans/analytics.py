@@ -87,6 +87,12 @@ def snapshot_overlap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                             read_table(spark, data_dir, "export_archives"))
 
 
+def late_synced_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject and device, stored records first delivered more than a week late."""
+    return snapshots.late_synced(stored_records(spark, data_dir),
+                                 read_table(spark, data_dir, "export_archives"))
+
+
 def archive_announcements_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per announced archive file."""
     return snapshots.announcements_dedup(read_table(spark, data_dir, "export_archives"))

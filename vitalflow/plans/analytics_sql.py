@@ -330,3 +330,13 @@ FROM per_subject p LEFT JOIN loaded l USING (subject_id)"""
 
 MERGE_RECORD_SNAPSHOTS_SQL = DEDUP_RECORDS_SQL
 MERGE_WORKOUT_SNAPSHOTS_SQL = DEDUP_WORKOUTS_SQL
+
+LATE_SYNCED_RECORDS_SQL = f"""WITH {STORED},
+exports AS (SELECT path, arg_min(export_date_raw, (received_at, archive_id)) AS export_date_raw
+            FROM export_archives GROUP BY path),
+lags AS (SELECT s.subject_id, s.source,
+                date_diff('day', s.local_date, {_f(LOCAL_DATE, c='e.export_date_raw')}) AS lag
+         FROM stored s LEFT JOIN exports e USING (path) WHERE s.local_date IS NOT NULL)
+SELECT subject_id, source, count(*) AS n_records, count(*) FILTER (WHERE lag > 7) AS n_late,
+       max(lag) AS max_lag_days
+FROM lags GROUP BY subject_id, source"""
