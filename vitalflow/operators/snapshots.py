@@ -261,21 +261,34 @@ def dropped_by_newer_export(rows: DataFrame, archives: DataFrame) -> DataFrame:
             .select("subject_id", "newest_path", "type", "n_absent"))
 
 
-def late_synced(records: DataFrame, archives: DataFrame, late_days: int = 7) -> DataFrame:
-    """Per subject and device: how many stored records arrived late, i.e. were first
-    delivered by an archive exported more than ``late_days`` days after their local day.
+def late_synced(records: DataFrame, archives: DataFrame) -> DataFrame:
+    """Per subject and device: stored records that arrived late, i.e. were missing from
+    an export made after their local day and first came with a later one.
 
     ``records`` are stored records (their ``path`` is the archive that first brought
-    them); the export day is the first ten characters of the archive's export timestamp,
-    from its earliest announcement. Output: ``subject_id, source, n_records, n_late,
-    max_lag_days`` (lag in days from the local day to the export day).
+    them). A subject's export days are the first ten characters of its archives' export
+    timestamps. For each local day the next export strictly after it is found with a
+    window over one row per subject and day, so no record is paired with archives.
+    Output: ``subject_id, source, n_records, n_late, max_delay_days`` (days from the
+    first export that should have held a record to the one that did).
     """
-    exports = announcements_dedup(archives).select(
-        "path", local_date("export_date_raw").alias("_export_day"))
+    ann = announcements_dedup(archives).select(
+        "path", "subject_id", local_date("export_date_raw").alias("_export_day"))
     dated = (records.where(F.col("local_date").isNotNull())
-             .join(broadcast_if_small(exports), "path", "left")
-             .withColumn("_lag", F.datediff("_export_day", "local_date")))
-    return dated.groupBy("subject_id", "source").agg(
+             .join(broadcast_if_small(ann.select("path", F.col("_export_day").alias("_came"))),
+                   "path", "left"))
+    days = (dated.select("subject_id", "local_date", F.lit(False).alias("_export"))
+            .unionByName(ann.where(F.col("_export_day").isNotNull()).select(
+                "subject_id", F.col("_export_day").alias("local_date"),
+                F.lit(True).alias("_export")))
+            .groupBy("subject_id", "local_date").agg(F.max("_export").alias("_export")))
+    after = (Window.partitionBy("subject_id").orderBy(F.unix_date("local_date"))
+             .rangeBetween(1, Window.unboundedFollowing))
+    nxt = days.select("subject_id", "local_date", F.date_from_unix_date(
+        F.min(F.when(F.col("_export"), F.unix_date("local_date"))).over(after)).alias("_due"))
+    marked = dated.join(broadcast_if_small(nxt), ["subject_id", "local_date"], "left")
+    late = F.col("_came") > F.col("_due")
+    return marked.groupBy("subject_id", "source").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("_lag") > late_days).alias("n_late"),
-        F.max("_lag").alias("max_lag_days"))
+        F.count_if(late).alias("n_late"),
+        F.max(F.when(late, F.datediff("_came", "_due"))).alias("max_delay_days"))

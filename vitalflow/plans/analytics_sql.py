@@ -332,11 +332,16 @@ MERGE_RECORD_SNAPSHOTS_SQL = DEDUP_RECORDS_SQL
 MERGE_WORKOUT_SNAPSHOTS_SQL = DEDUP_WORKOUTS_SQL
 
 LATE_SYNCED_RECORDS_SQL = f"""WITH {STORED},
-exports AS (SELECT path, arg_min(export_date_raw, (received_at, archive_id)) AS export_date_raw
-            FROM export_archives GROUP BY path),
-lags AS (SELECT s.subject_id, s.source,
-                date_diff('day', s.local_date, {_f(LOCAL_DATE, c='e.export_date_raw')}) AS lag
-         FROM stored s LEFT JOIN exports e USING (path) WHERE s.local_date IS NOT NULL)
-SELECT subject_id, source, count(*) AS n_records, count(*) FILTER (WHERE lag > 7) AS n_late,
-       max(lag) AS max_lag_days
-FROM lags GROUP BY subject_id, source"""
+ann AS (SELECT path,
+               coalesce(arg_min(subject_id, (received_at, archive_id)),
+                        arg_min(subject_id, (received_at, archive_id)) FILTER (WHERE subject_id IS NOT NULL),
+                        regexp_extract(path, '([^/]*)/[^/]*$', 1)) AS subject_id,
+               {_f(LOCAL_DATE, c='arg_min(export_date_raw, (received_at, archive_id))')} AS export_day
+        FROM export_archives GROUP BY path),
+recs AS (SELECT s.subject_id, s.source, s.local_date, a.export_day AS came,
+                (SELECT min(b.export_day) FROM ann b WHERE b.subject_id = s.subject_id
+                   AND b.export_day > s.local_date) AS due
+         FROM stored s LEFT JOIN ann a USING (path) WHERE s.local_date IS NOT NULL)
+SELECT subject_id, source, count(*) AS n_records, count(*) FILTER (WHERE came > due) AS n_late,
+       max(date_diff('day', due, came)) FILTER (WHERE came > due) AS max_delay_days
+FROM recs GROUP BY subject_id, source"""
