@@ -35,20 +35,6 @@ def archive_arrivals(archives: DataFrame) -> DataFrame:
     return archives.groupBy("path").agg(F.min("received_at").alias("received_at"))
 
 
-def with_arrival(rows: DataFrame, archives: DataFrame,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Attach each row's archive arrival time (NULL for an unannounced path).
-
-    The arrival table has one row per archive file; it is broadcast only when its size
-    is checked to be small, otherwise the planner's shuffle join is used.
-    """
-    arrivals = archive_arrivals(archives)
-    # Announcements outnumber the paths they announce, so counting them bounds the size.
-    if small_enough(archives.select("path"), max_broadcast_rows):
-        arrivals = F.broadcast(arrivals)
-    return rows.join(arrivals, "path", "left")
-
-
 def _keyed(rows: DataFrame, content: list[str], never_null: tuple[str, ...]):
     """Rows with one plain key column per nullable content column (NULL read as '') and a
     flag telling a written NULL from '', in place of the column itself; and the key names.
