@@ -282,7 +282,3 @@ def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries:
 def stored_record_columns(df: DataFrame) -> DataFrame:
     """A store read back, in the stored-record output columns."""
     return df.select(*RECORD_COLUMNS)
-
-
-def stored_workout_columns(df: DataFrame) -> DataFrame:
-    return df.select(*WORKOUT_COLUMNS)
