@@ -43,7 +43,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = arch.archive_manifest(archives, entries)
     audit = arch.ingest_audit(manifest, arch.parse_archives(archives, entries))
     root = store.new_store_root(spark, "ingest-log")
-    store.write_ingest_log(audit, root, "audit")
+    store.write_ingest_log(audit, root, "audit", "audit")
     return spark.read.parquet(f"{root}/ingest_log").select(
         "archive_id", "subject_id", "source_zip", "n_records", "n_workouts", "error")
 

@@ -2,19 +2,20 @@
 
 Layout under a store root (a folder every executor can reach):
 
-    records/batch=<id>/type=<type>/part-*.parquet    stored records, partitioned by type
-    workouts/batch=<id>/part-*.parquet
-    quarantine/batch=<id>/part-*.parquet             archives that could not be loaded
-    ingest_log/run=<run>/part-*.parquet              one row per archive and run
-    staging/<id>/parsed/                             the load's parse, shared by its steps
-    commits/batch=<id>/part-*.parquet                written last; makes a batch visible
-
-A load writes everything of its batch into folders named by the batch id, overwriting
-them, and writes the commit marker last. Readers only see committed batches, so a
-load stopped at any point leaves the visible store unchanged, and rerunning it
-rewrites its half-written folders and commits once: the stores end exactly as one
-clean run leaves them. The batch id is derived from the archives being loaded, so a
-repeated load of the same archives is recognised and adds nothing but its log rows.
+    records/batch=<id>/attempt=<a>/type=<type>/   stored records, partitioned by type
+    workouts/batch=<id>/attempt=<a>/
+    quarantine/batch=<id>/attempt=<a>/           archives that could not be loaded
+    ingest_log/run=<a>/                          one row per archive and run
+    staging/<id>/<a>/parsed/, .../manifest/      the attempt's parse and manifest
+    commits/batch=<id>/attempt=<a>/              written last; makes the attempt visible
+
+Every attempt at a load writes into new folders named by the batch id and a fresh
+attempt id, and writes its commit marker last. Readers see only committed attempts,
+so a load stopped at any point leaves the visible store unchanged; running it again
+starts a new attempt beside the stopped one (whose files stay invisible and are never
+deleted) and commits once: the stores end exactly as one clean run leaves them. The
+batch id is derived from the archives being loaded, so a repeated load of the same
+archives is recognised and adds nothing but its log rows.
 
 Parquet has no unique key, so the stores assume one writer at a time.
 """
@@ -70,39 +71,55 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Ids of committed batches: commit folders whose write finished (``_SUCCESS``).
+def new_attempt_id() -> str:
+    """A fresh attempt id; ids sort by the time they were made."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
-    Read from the file listing, without a Spark job.
-    """
+
+def committed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """``{batch: attempt}`` of committed loads: commit folders whose write finished
+    (``_SUCCESS``); the earliest committed attempt of a batch counts. Read from the file
+    listing, without a Spark job."""
     path = os.path.join(root, "commits")
     if not _exists(spark, path):
-        return []
+        return {}
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(name[len("batch="):])
-    return sorted(out)
+    out: dict[str, str] = {}
+    for b in fs.listStatus(jpath):
+        name = b.getPath().getName()
+        if not (b.isDirectory() and name.startswith("batch=")):
+            continue
+        for a in fs.listStatus(b.getPath()):
+            aname = a.getPath().getName()
+            if a.isDirectory() and aname.startswith("attempt=") and \
+                    fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
+                batch, attempt = name[len("batch="):], aname[len("attempt="):]
+                if batch not in out or attempt < out[batch]:
+                    out[batch] = attempt
+    return out
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Ids of committed batches."""
+    return sorted(committed_attempts(spark, root))
 
 
-def _commit(spark: SparkSession, root: str, batch: str, n_archives: int) -> None:
-    row = [(batch, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), n_archives)]
-    (spark.createDataFrame(row, "batch string, committed_at timestamp, n_archives long")
-     .drop("batch").write.mode("overwrite")
-     .parquet(os.path.join(root, "commits", f"batch={batch}")))
+def _commit(spark: SparkSession, root: str, batch: str, attempt: str, n_archives: int) -> None:
+    row = [(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), n_archives)]
+    (spark.createDataFrame(row, "committed_at timestamp, n_archives long")
+     .write.mode("errorifexists")
+     .parquet(os.path.join(root, "commits", f"batch={batch}", f"attempt={attempt}")))
 
 
 def _read_committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     path = os.path.join(root, table)
-    batches = committed_batches(spark, root)
-    if not batches or not _exists(spark, path):
+    attempts = list(committed_attempts(spark, root).values())
+    if not attempts or not _exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch").isin(batches))
+    return spark.read.parquet(path).where(F.col("attempt").isin(attempts)).drop("attempt")
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
@@ -117,10 +134,11 @@ def read_workouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_ingest_log(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest log rows of committed loads: one row per archive and run."""
-    batches = committed_batches(spark, root)
-    return spark.read.parquet(os.path.join(root, "ingest_log")).where(
-        F.col("batch").isin(batches))
+    """Ingest log rows of committed loads and of repeated loads: one row per archive
+    and run."""
+    attempts = list(committed_attempts(spark, root).values())
+    return (spark.read.parquet(os.path.join(root, "ingest_log"))
+            .where(F.col("run").isin(attempts) | F.col("repeat")))
 
 
 def read_batch_records(spark: SparkSession, root: str, batch: str) -> DataFrame:
@@ -134,7 +152,9 @@ def read_batch_workouts(spark: SparkSession, root: str, batch: str) -> DataFrame
 
 def commit_times(spark: SparkSession, root: str) -> DataFrame:
     """``batch, committed_at`` of every committed load."""
-    return spark.read.parquet(os.path.join(root, "commits")).select("batch", "committed_at")
+    attempts = list(committed_attempts(spark, root).values())
+    return (spark.read.parquet(os.path.join(root, "commits"))
+            .where(F.col("attempt").isin(attempts)).select("batch", "committed_at"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -145,20 +165,21 @@ def _with_keys(df: DataFrame, content: list[str]) -> DataFrame:
     return df.withColumn("key", content_hash(content))
 
 
-def _write_records(df: DataFrame, root: str, batch: str) -> None:
+def _write_records(df: DataFrame, root: str, batch: str, attempt: str) -> None:
     """Write records partitioned by type. The rows arrive spread by content key, so no
     shuffle is added (a shuffle by type would put a whole metric in one task); each task
     sorts its rows by type, subject and day, so every file holds one type, clustered by
     subject and day for row-group pruning."""
     (df.select("key", *RECORD_COLUMNS)
      .sortWithinPartitions("type", "subject_id", "local_date")
-     .write.mode("overwrite").partitionBy("type")
-     .parquet(os.path.join(root, "records", f"batch={batch}")))
+     .write.mode("errorifexists").partitionBy("type")
+     .parquet(os.path.join(root, "records", f"batch={batch}", f"attempt={attempt}")))
 
 
-def _write_workouts(df: DataFrame, root: str, batch: str) -> None:
+def _write_workouts(df: DataFrame, root: str, batch: str, attempt: str) -> None:
     (df.select("key", *WORKOUT_COLUMNS).sortWithinPartitions("subject_id", "local_date")
-     .write.mode("overwrite").parquet(os.path.join(root, "workouts", f"batch={batch}")))
+     .write.mode("errorifexists")
+     .parquet(os.path.join(root, "workouts", f"batch={batch}", f"attempt={attempt}")))
 
 
 def initialize_store(spark: SparkSession, root: str, record_rows: DataFrame,
@@ -166,11 +187,12 @@ def initialize_store(spark: SparkSession, root: str, record_rows: DataFrame,
     """Create the stores from already parsed rows (de-duplicated), unless they exist."""
     if BASE_BATCH in committed_batches(spark, root):
         return
+    attempt = new_attempt_id()
     _write_records(_with_keys(snapshots.dedup_records(record_rows, archives), RECORD_CONTENT),
-                   root, BASE_BATCH)
+                   root, BASE_BATCH, attempt)
     _write_workouts(_with_keys(snapshots.dedup_workouts(workout_rows, archives),
-                               WORKOUT_CONTENT), root, BASE_BATCH)
-    _commit(spark, root, BASE_BATCH, 0)
+                               WORKOUT_CONTENT), root, BASE_BATCH, attempt)
+    _commit(spark, root, BASE_BATCH, attempt, 0)
 
 
 def batch_id(archive_ids: list[int]) -> str:
@@ -193,53 +215,57 @@ def _new_against_store(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.join(keys, ["subject_id", "key"], "left_anti")
 
 
-def stage_manifest(spark: SparkSession, root: str, batch: str, archives: DataFrame,
-                   entries: DataFrame) -> DataFrame:
-    """Write the batch's archive manifest (one row per archive) under its staging folder
-    and read it back, so the parse, the audit and the quarantine share it."""
-    path = os.path.join(root, "staging", batch, "manifest")
-    arch.archive_manifest(archives, entries).write.mode("overwrite").parquet(path)
+def stage_manifest(spark: SparkSession, root: str, batch: str, attempt: str,
+                   archives: DataFrame, entries: DataFrame) -> DataFrame:
+    """Write the attempt's archive manifest (one row per archive) under its staging
+    folder and read it back, so the parse, the audit and the quarantine share it."""
+    path = os.path.join(root, "staging", batch, attempt, "manifest")
+    arch.archive_manifest(archives, entries).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def stage_parse(spark: SparkSession, root: str, batch: str, archives: DataFrame,
-                entries: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
-    """Parse the archives once and write the parse under the batch's staging folder,
+def stage_parse(spark: SparkSession, root: str, batch: str, attempt: str,
+                archives: DataFrame, entries: DataFrame,
+                manifest: DataFrame | None = None) -> DataFrame:
+    """Parse the archives once and write the parse under the attempt's staging folder,
     so the records, the workouts and the audit read one materialised parse."""
-    path = os.path.join(root, "staging", batch, "parsed")
-    arch.parse_archives(archives, entries, manifest=manifest).write.mode("overwrite").parquet(path)
+    path = os.path.join(root, "staging", batch, attempt, "parsed")
+    (arch.parse_archives(archives, entries, manifest=manifest)
+     .write.mode("errorifexists").parquet(path))
     return spark.read.schema(arch.PARSED_SCHEMA).parquet(path)
 
 
-def write_batch_records(spark: SparkSession, root: str, batch: str, parsed: DataFrame,
-                        archives: DataFrame) -> None:
-    """Append the parse's unseen records as this batch (overwriting an earlier attempt)."""
+def write_batch_records(spark: SparkSession, root: str, batch: str, attempt: str,
+                        parsed: DataFrame, archives: DataFrame) -> None:
+    """Write the parse's records that the committed store lacks, as this attempt."""
     incoming = snapshots.dedup_records(arch.record_rows_of(parsed), archives)
     new = _new_against_store(_with_keys(incoming, RECORD_CONTENT), read_records(spark, root))
-    _write_records(new, root, batch)
+    _write_records(new, root, batch, attempt)
 
 
-def write_batch_workouts(spark: SparkSession, root: str, batch: str, parsed: DataFrame,
-                         archives: DataFrame) -> None:
+def write_batch_workouts(spark: SparkSession, root: str, batch: str, attempt: str,
+                         parsed: DataFrame, archives: DataFrame) -> None:
+    """Write the parse's workouts that the committed store lacks, as this attempt."""
     incoming = snapshots.dedup_workouts(arch.workout_rows_of(parsed), archives)
     new = _new_against_store(_with_keys(incoming, WORKOUT_CONTENT), read_workouts(spark, root))
-    _write_workouts(new, root, batch)
+    _write_workouts(new, root, batch, attempt)
 
 
-def write_ingest_log(audit: DataFrame, root: str, run: str, batch: str | None = None) -> None:
-    """Write one run's audit rows to the ingest log (overwriting that run's folder)."""
-    (audit.withColumn("batch", F.lit(batch or run)).withColumn("loaded_at", F.current_timestamp())
-     .coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "ingest_log", f"run={run}")))
+def write_ingest_log(audit: DataFrame, root: str, run: str, batch: str,
+                     repeat: bool = False) -> None:
+    """Write one run's audit rows to the ingest log, in a folder of their own."""
+    (audit.withColumns({"batch": F.lit(batch), "repeat": F.lit(repeat),
+                        "loaded_at": F.current_timestamp()})
+     .coalesce(1).write.mode("errorifexists")
+     .parquet(os.path.join(root, "ingest_log", f"run={run}")))
 
 
 def loaded_paths(spark: SparkSession, root: str) -> DataFrame:
     """``path`` of every archive a committed load has processed (loaded or quarantined)."""
-    batches = committed_batches(spark, root)
-    path = os.path.join(root, "ingest_log")
-    if not batches or not _exists(spark, path):
+    if not committed_attempts(spark, root) or not _exists(spark, os.path.join(root,
+                                                                              "ingest_log")):
         return spark.createDataFrame([], "path string")
-    return (spark.read.parquet(path).where(F.col("batch").isin(batches))
-            .select(F.col("source_zip").alias("path")).distinct())
+    return read_ingest_log(spark, root).select(F.col("source_zip").alias("path")).distinct()
 
 
 def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries: DataFrame,
@@ -258,24 +284,26 @@ def load_archives(spark: SparkSession, root: str, archives: DataFrame, entries:
                        entries.select("archive_id").distinct().collect()]
     batch = batch or batch_id(archive_ids)
     selected = entries.where(F.col("archive_id").isin(archive_ids))
-    if batch in committed_batches(spark, root):
+    committed = committed_attempts(spark, root)
+    if batch in committed:
         if not log_repeat:
             return batch
-        staging = os.path.join(root, "staging", batch)
+        staging = os.path.join(root, "staging", batch, committed[batch])
         parsed = spark.read.schema(arch.PARSED_SCHEMA).parquet(os.path.join(staging, "parsed"))
         manifest = spark.read.parquet(os.path.join(staging, "manifest"))
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        write_ingest_log(arch.ingest_audit(manifest, parsed), root, f"{batch}.{stamp}", batch)
+        write_ingest_log(arch.ingest_audit(manifest, parsed), root, new_attempt_id(), batch,
+                         repeat=True)
         return batch
-    manifest = stage_manifest(spark, root, batch, archives, selected)
-    parsed = stage_parse(spark, root, batch, archives, selected, manifest)
+    attempt = new_attempt_id()
+    manifest = stage_manifest(spark, root, batch, attempt, archives, selected)
+    parsed = stage_parse(spark, root, batch, attempt, archives, selected, manifest)
     audit = arch.ingest_audit(manifest, parsed)
-    (arch.quarantine(audit, manifest).write.mode("overwrite")
-     .parquet(os.path.join(root, "quarantine", f"batch={batch}")))
-    write_batch_records(spark, root, batch, parsed, archives)
-    write_batch_workouts(spark, root, batch, parsed, archives)
-    write_ingest_log(audit, root, batch, batch)
-    _commit(spark, root, batch, len(set(archive_ids)))
+    (arch.quarantine(audit, manifest).write.mode("errorifexists")
+     .parquet(os.path.join(root, "quarantine", f"batch={batch}", f"attempt={attempt}")))
+    write_batch_records(spark, root, batch, attempt, parsed, archives)
+    write_batch_workouts(spark, root, batch, attempt, parsed, archives)
+    write_ingest_log(audit, root, attempt, batch)
+    _commit(spark, root, batch, attempt, len(set(archive_ids)))
     return batch
 
 
