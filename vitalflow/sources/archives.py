@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.functions import folder_of, local_date
-from vitalflow.operators.joins import broadcast_if_small
+from vitalflow.operators.joins import broadcast_if_small, small_enough
 
 # Markers of a health export's root element; one must end within the first 512 bytes.
 ROOT_MARKERS = ("<HealthData", "DOCTYPE HealthData")
@@ -206,8 +206,12 @@ def main_documents(archives: DataFrame, entries: DataFrame,
               .where(F.col("_rn") == 1)
               .select("archive_id", "subject_id", "path",
                       F.col("main_order").alias("entry_order")))
+    # One chosen entry per archive at most: counting the entries' archive ids bounds the
+    # chosen table without computing the manifest (and reading every entry) twice.
+    if small_enough(entries.select("archive_id").distinct()):
+        chosen = F.broadcast(chosen)
     docs = entries.select("archive_id", "entry_order", "content").join(
-        broadcast_if_small(chosen), ["archive_id", "entry_order"], "inner")
+        chosen, ["archive_id", "entry_order"], "inner")
     return docs.select("archive_id", "subject_id", "path", "content")
 
 
