@@ -201,15 +201,15 @@ def batch_id(archive_ids: list[int]) -> str:
     return "load-" + hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
-def _new_against_store(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def _new_against_store(incoming: DataFrame, stored: DataFrame, subjects: DataFrame
+                       ) -> DataFrame:
     """Incoming rows whose (subject, key) is not stored.
 
-    Only the key columns of the store are read. When the incoming subjects are few
+    Only the key columns of the store are read. When the incoming ``subjects`` are few
     enough to broadcast, the store's keys are first cut to those subjects; otherwise
     the anti join runs on (subject, key) directly, so no shuffle is keyed by subject.
     """
     keys = stored.select("subject_id", "key")
-    subjects = incoming.select("subject_id").distinct()
     if small_enough(subjects):
         keys = keys.join(F.broadcast(subjects), "subject_id", "left_semi")
     return incoming.join(keys, ["subject_id", "key"], "left_anti")
@@ -238,16 +238,21 @@ def stage_parse(spark: SparkSession, root: str, batch: str, attempt: str,
 def write_batch_records(spark: SparkSession, root: str, batch: str, attempt: str,
                         parsed: DataFrame, archives: DataFrame) -> None:
     """Write the parse's records that the committed store lacks, as this attempt."""
-    incoming = snapshots.dedup_records(arch.record_rows_of(parsed), archives)
-    new = _new_against_store(_with_keys(incoming, RECORD_CONTENT), read_records(spark, root))
+    rows = arch.record_rows_of(parsed)
+    incoming = snapshots.dedup_records(rows, archives)
+    # The winners have the same subjects as the parsed rows, read from the staged parse.
+    new = _new_against_store(_with_keys(incoming, RECORD_CONTENT), read_records(spark, root),
+                             rows.select("subject_id").distinct())
     _write_records(new, root, batch, attempt)
 
 
 def write_batch_workouts(spark: SparkSession, root: str, batch: str, attempt: str,
                          parsed: DataFrame, archives: DataFrame) -> None:
     """Write the parse's workouts that the committed store lacks, as this attempt."""
-    incoming = snapshots.dedup_workouts(arch.workout_rows_of(parsed), archives)
-    new = _new_against_store(_with_keys(incoming, WORKOUT_CONTENT), read_workouts(spark, root))
+    rows = arch.workout_rows_of(parsed)
+    incoming = snapshots.dedup_workouts(rows, archives)
+    new = _new_against_store(_with_keys(incoming, WORKOUT_CONTENT), read_workouts(spark, root),
+                             rows.select("subject_id").distinct())
     _write_workouts(new, root, batch, attempt)
 
 
