@@ -219,15 +219,18 @@ def newest_archives(rows: DataFrame, archives: DataFrame) -> DataFrame:
                           ).alias("newest_path")))
 
 
-def mark_newest(rows: DataFrame, newest: DataFrame) -> DataFrame:
+def mark_newest(rows: DataFrame, newest: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds ``_in_newest``: whether the row came from its subject's newest archive.
 
     Joined on (subject, path), so if the per-subject table is too large to broadcast, the
-    fallback shuffle spreads rows by archive rather than by subject.
+    fallback shuffle spreads rows by archive rather than by subject. ``small`` passes an
+    already made size check of ``newest``.
     """
     marks = newest.select("subject_id", F.col("newest_path").alias("path"),
                           F.lit(True).alias("_in_newest"))
-    return (rows.join(broadcast_if_small(marks), ["subject_id", "path"], "left")
+    if small if small is not None else small_enough(newest):
+        marks = F.broadcast(marks)
+    return (rows.join(marks, ["subject_id", "path"], "left")
             .withColumn("_in_newest", F.coalesce(F.col("_in_newest"), F.lit(False))))
 
 
@@ -239,11 +242,12 @@ def dropped_by_newer_export(rows: DataFrame, archives: DataFrame) -> DataFrame:
     map-side, so many copies of one sample are reduced before the shuffle.
     """
     newest = newest_archives(rows, archives)
-    keyed, keys = _keyed(mark_newest(rows, newest), RECORD_CONTENT, RECORD_NEVER_NULL)
+    small = small_enough(newest)
+    keyed, keys = _keyed(mark_newest(rows, newest, small), RECORD_CONTENT, RECORD_NEVER_NULL)
     groups = keyed.groupBy(*keys).agg(F.max("_in_newest").alias("_present"))
     absent = (groups.where(~F.col("_present"))
               .groupBy("subject_id", "type").agg(F.count(F.lit(1)).alias("n_absent")))
-    return (absent.join(broadcast_if_small(newest), "subject_id", "left")
+    return (absent.join(F.broadcast(newest) if small else newest, "subject_id", "left")
             .select("subject_id", "newest_path", "type", "n_absent"))
 
 
