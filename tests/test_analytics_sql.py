@@ -28,6 +28,7 @@ CASES = [
     (A.monthly_dedup_steps, S.MONTHLY_DEDUP_STEPS_SQL),
     (A.total_dedup_steps, S.TOTAL_DEDUP_STEPS_SQL),
     (A.active_energy_daily, S.DAILY_ACTIVE_ENERGY_SQL),
+    (A.weekly_active_energy, S.WEEKLY_ACTIVE_ENERGY_SQL),
     (A.daily_steps_of_source, S.DAILY_STEPS_OF_SOURCE_SQL),
     (A.daily_naive_steps, S.DAILY_NAIVE_STEPS_SQL),
     (A.daily_mean_heart_rate, S.DAILY_MEAN_HEART_RATE_SQL),

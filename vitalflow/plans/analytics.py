@@ -291,6 +291,11 @@ def active_energy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quantity(spark, data_dir, ACTIVE_ENERGY, "sum", "day")
 
 
+def weekly_active_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly active energy per subject, dominant device per day."""
+    return _quantity(spark, data_dir, ACTIVE_ENERGY, "sum", "week")
+
+
 def hrv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean heart-rate variability per subject."""
     return _quantity(spark, data_dir, HRV, "avg", "day")

@@ -151,6 +151,7 @@ DAILY_DEDUP_STEPS_SQL = dedup_sum_sql(Q + "StepCount", DAY)
 MONTHLY_DEDUP_STEPS_SQL = dedup_sum_sql(Q + "StepCount", MONTH)
 TOTAL_DEDUP_STEPS_SQL = dedup_sum_sql(Q + "StepCount", "'all'")
 DAILY_ACTIVE_ENERGY_SQL = dedup_sum_sql(Q + "ActiveEnergyBurned", DAY)
+WEEKLY_ACTIVE_ENERGY_SQL = dedup_sum_sql(Q + "ActiveEnergyBurned", WEEK_OF_DAY)
 DAILY_STEPS_OF_SOURCE_SQL = plain_agg_sql(Q + "StepCount", DAY, "sum",
                                           "AND source = 'Nabız Sağlık'")
 DAILY_NAIVE_STEPS_SQL = plain_agg_sql(Q + "StepCount", DAY, "sum")
