@@ -6,25 +6,29 @@ from vitalflow.functions.columns import (
     WHOLE_NUMBER,
     content_hash,
     content_key_columns,
-    decimal_number,
-    exact_decimal,
+    exact_sum,
     folder_of,
     lenient_number,
+    lenient_sum,
     local_date,
     minutes_rounded,
     month_label,
     parse_range_date,
     rounded_double,
     seconds_between,
+    sum_totals,
+    total_double,
+    total_rounded,
     wall_clock,
     week_end,
     week_label,
     week_start,
+    whole_number,
 )
 
 __all__ = [
     "NUMBER_PREFIX", "WALL_CLOCK_SHAPE", "WHOLE_NUMBER",
-    "content_hash", "content_key_columns", "decimal_number", "exact_decimal", "folder_of", "lenient_number",
+    "content_hash", "content_key_columns", "exact_sum", "folder_of", "lenient_number", "lenient_sum",
     "local_date", "minutes_rounded", "month_label", "parse_range_date", "rounded_double",
-    "seconds_between", "wall_clock", "week_end", "week_label", "week_start",
+    "seconds_between", "sum_totals", "total_double", "total_rounded", "wall_clock", "week_end", "week_label", "week_start", "whole_number",
 ]

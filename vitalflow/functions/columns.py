@@ -19,9 +19,9 @@ NUMBER_PREFIX = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 WHOLE_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 WALL_CLOCK_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Exact accumulation type for sums that are rounded for output: 20 integer digits,
-# 10 fractional digits. Sums of it keep 38 digits, so they cannot overflow in practice.
-EXACT = "decimal(30,10)"
+# Numbers of up to 15 integer digits are summed exactly, with 18 fractional digits; the
+# sum has room for 100,000 of the largest. Others are summed as doubles beside them.
+EXACT = "decimal(33,18)"
 
 
 def _col(c) -> Column:
@@ -61,21 +61,49 @@ def lenient_number(value="value") -> Column:
     return F.when(v.isNotNull(), F.coalesce(_number_prefix(v).try_cast("double"), F.lit(0.0)))
 
 
-def decimal_number(value="value") -> Column:
-    """The lenient number as an exact decimal, for sums that are rounded once at the end.
+def whole_number(text) -> Column:
+    """Text that is wholly a number as a double; NULL when missing, empty or anything else."""
+    return F.when(_col(text).rlike(WHOLE_NUMBER), F.trim(_col(text)).try_cast("double"))
 
-    A number beyond 20 integer digits has no exact form and gives NULL.
+
+def exact_sum(number) -> Column:
+    """Aggregate: the total of a numeric text or double column, as a struct.
+
+    ``exact`` is the decimal sum of the numbers that fit it, ``rest`` the double sum of the
+    larger ones; each is NULL without such numbers. ``total_double`` and ``total_rounded``
+    read the struct, ``sum_totals`` adds several up.
     """
-    v = _col(value)
-    prefix = _number_prefix(v)
-    # The cast succeeds for nearly every value, so the emptiness test rarely runs.
-    return F.when(v.isNotNull(), F.coalesce(
-        prefix.try_cast(EXACT), F.when(prefix == "", F.lit(0).cast(EXACT))))
+    exact = _col(number).try_cast(EXACT)
+    return F.struct(F.sum(exact).alias("exact"),
+                    F.sum(F.when(exact.isNull(), _col(number).try_cast("double"))).alias("rest"))
+
+
+def lenient_sum(value="value") -> Column:
+    """``exact_sum`` of the lenient numbers in a text column (text without a number: 0)."""
+    prefix = _number_prefix(value)
+    return exact_sum(F.when(prefix == "", F.lit("0")).otherwise(prefix))
+
+
+def sum_totals(total, where: Column | None = None, over=None) -> Column:
+    """Sum of totals, over those rows that fulfil ``where``, as an aggregate or ``over`` a window."""
+    parts = []
+    for name in ("exact", "rest"):
+        part = _col(total)[name]
+        part = F.sum(part if where is None else F.when(where, part))
+        parts.append((part if over is None else part.over(over)).alias(name))
+    return F.struct(*parts)
+
+
+def total_double(total) -> Column:
+    """A total as a double; NULL if it has no number."""
+    exact, rest = _col(total)["exact"].cast("double"), _col(total)["rest"]
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
-def exact_decimal(text) -> Column:
-    """Text read as an exact decimal number, NULL when missing, empty or not a number."""
-    return F.trim(_col(text)).try_cast(EXACT)
+def total_rounded(total, digits: int) -> Column:
+    """A total rounded once, half away from zero; one with a large part is beyond rounding."""
+    exact = F.round(_col(total)["exact"], digits).cast("double")
+    return F.when(_col(total)["rest"].isNull(), exact).otherwise(total_double(total))
 
 
 def rounded_double(c, digits: int) -> Column:

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.functions import lenient_number
-from vitalflow.operators.joins import broadcast_if_small
 
 BUCKET_SECONDS = 3600
 SWEEP_SCHEMA = "subject_id string, type string, local_date date, kept double, share double"
@@ -139,9 +138,9 @@ def interval_priority_merge(records: DataFrame, types: list[str],
            .withColumn("_placed", F.coalesce(F.col("e") > F.col("s"), F.lit(False))))
     # Every branch below reads ``sel`` unfiltered and tells placed from unplaced samples
     # by a flag, so all of them share one de-duplication.
-    ranks = broadcast_if_small(source_priority(sel, priority, F.col("_placed")).select(
+    ranks = source_priority(sel, priority, F.col("_placed")).select(
         F.col("subject_id").alias("_rs"), F.col("type").alias("_rt"),
-        F.col("source").alias("_rsrc"), "priority"))
+        F.col("source").alias("_rsrc"), "priority")
     # NULL is a source of its own, so the source is matched NULL-safely.
     ranked = sel.join(ranks, (F.col("subject_id") == F.col("_rs")) & (F.col("type") == F.col("_rt"))
                       & F.col("source").eqNullSafe(F.col("_rsrc")), "left") \

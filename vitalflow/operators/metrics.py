@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.functions import (
-    WHOLE_NUMBER, decimal_number, lenient_number, rounded_double, wall_clock,
+    WHOLE_NUMBER, lenient_number, lenient_sum, sum_totals, total_double, total_rounded, wall_clock,
 )
 from vitalflow.operators.prepare import filter_records, period_label
 from vitalflow.schema import QUANTITY_PREFIX, WORKOUT_TYPE_LABEL
@@ -57,17 +57,18 @@ def source_daily_totals(records: DataFrame, by_type: bool = False) -> DataFrame:
     """Per subject, [type,] local day and device: sample count ``n`` (NULL values included)
     and ``total`` of lenient numbers (NULL if all are NULL).
 
-    ``total_exact`` keeps the exact decimal sum for ranking and for rounded outputs.
+    ``total_exact`` keeps the sum in exact parts for ranking and for rounded outputs.
     Records must already have a non-NULL ``local_date``.
     """
     keys = ["subject_id"] + (["type"] if by_type else []) + ["local_date", "source"]
     return (records.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(decimal_number("value")).alias("total_exact"))
-            .withColumn("total", F.col("total_exact").cast("double")))
+            .agg(F.count(F.lit(1)).alias("n"), lenient_sum("value").alias("total_exact"))
+            .withColumn("total", total_double("total_exact")))
 
 
 def dominance_order():
-    return [F.col("n").desc(), F.col("total_exact").desc_nulls_last(),
+    return [F.col("n").desc(), total_double("total_exact").desc_nulls_last(),
+            F.col("total_exact.exact").desc_nulls_last(),
             F.col("source").asc_nulls_last()]
 
 
@@ -105,13 +106,13 @@ def quantity(records: DataFrame, type_: str, start=None, end=None, agg: str = "s
     if agg == "sum" and source is None:
         daily = dominant_source(source_daily_totals(sel))
         return (daily.groupBy("subject_id", period)
-                .agg(rounded_double(F.sum("total_exact"), 2).alias("value"),
+                .agg(total_rounded(sum_totals("total_exact"), 2).alias("value"),
                      F.count(F.lit(1)).alias("n")))
     if source:
         sel = sel.where(F.col("source") == F.lit(source))
     num = lenient_number("value")
     value = {
-        "sum": F.sum(decimal_number("value")).cast("double"),
+        "sum": total_double(lenient_sum("value")),
         "avg": F.avg(num),
         "min": F.min(num),
         "max": F.max(num),
@@ -133,13 +134,13 @@ def metric_daily_rollup(records: DataFrame) -> DataFrame:
     num = lenient_number("value")
     per_source = sel.groupBy("subject_id", "type", "local_date", "source").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(decimal_number("value")).alias("total_exact"),
+        lenient_sum("value").alias("total_exact"),
         F.sum(num).alias("_sum"), F.count(num).alias("_cnt"),
         F.min(num).alias("_min"), F.max(num).alias("_max"))
     day = Window.partitionBy("subject_id", "type", "local_date")
     ranked = per_source.withColumns({
         "_rn": F.row_number().over(day.orderBy(*dominance_order())),
-        "sum_all": F.sum("total_exact").over(day),
+        "sum_all": total_double(sum_totals("total_exact", over=day)),
         "_sum_d": F.sum("_sum").over(day),
         "_cnt_d": F.sum("_cnt").over(day),
         "min_value": F.min("_min").over(day),
@@ -148,8 +149,8 @@ def metric_daily_rollup(records: DataFrame) -> DataFrame:
         "n_sources": F.count(F.lit(1)).over(day)})
     return ranked.where(F.col("_rn") == 1).select(
         "subject_id", "type", "local_date",
-        F.col("total_exact").cast("double").alias("sum_dedup"),
-        F.col("sum_all").cast("double").alias("sum_all"),
+        total_double("total_exact").alias("sum_dedup"),
+        "sum_all",
         F.when(F.col("_cnt_d") > 0, F.col("_sum_d") / F.col("_cnt_d")).alias("avg_value"),
         "min_value", "max_value",
         F.col("n_samples").cast("long").alias("n_samples"),
@@ -167,9 +168,9 @@ def source_shares(records: DataFrame, types: list[str]) -> DataFrame:
     per_source = source_daily_totals(sel, by_type=True)
     day = Window.partitionBy("subject_id", "type", "local_date")
     ranked = (per_source.withColumn("_rn", F.row_number().over(day.orderBy(*dominance_order())))
-              .withColumn("_day_total", F.sum("total_exact").over(day)))
+              .withColumn("_day_total", total_double(sum_totals("total_exact", over=day))))
     share = F.when(F.col("_day_total") != 0,
-                   F.col("total_exact").cast("double") / F.col("_day_total").cast("double"))
+                   total_double("total_exact") / F.col("_day_total"))
     return ranked.select("subject_id", "type", "local_date", "source", "n", "total",
                          share.alias("share"), (F.col("_rn") == 1).alias("dominant"))
 
@@ -182,15 +183,12 @@ def overcount_ratio(records: DataFrame, types: list[str]) -> DataFrame:
     w = Window.partitionBy("subject_id", "type", "local_date").orderBy(*dominance_order())
     ranked = per_source_day.withColumn("_rn", F.row_number().over(w))
     sums = ranked.groupBy("subject_id", "type").agg(
-        F.sum("total_exact").alias("naive"),
-        F.sum(F.when(F.col("_rn") == 1, F.col("total_exact"))).alias("dedup"))
+        total_double(sum_totals("total_exact")).alias("naive_sum"),
+        total_double(sum_totals("total_exact", F.col("_rn") == 1)).alias("dedup_sum"))
     return sums.select(
-        "subject_id", "type",
-        F.col("naive").cast("double").alias("naive_sum"),
-        F.col("dedup").cast("double").alias("dedup_sum"),
-        F.when(F.col("dedup") != 0,
-               F.col("naive").cast("double") / F.col("dedup").cast("double") - 1
-               ).alias("overcount"))
+        "subject_id", "type", "naive_sum", "dedup_sum",
+        F.when(F.col("dedup_sum") != 0, F.col("naive_sum") / F.col("dedup_sum") - 1)
+        .alias("overcount"))
 
 
 def quantity_percentiles(records: DataFrame, type_: str, accuracy: int = 10_000) -> DataFrame:

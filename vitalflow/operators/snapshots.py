@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalflow.functions import content_key_columns, local_date
-from vitalflow.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, small_enough
+from vitalflow.functions import content_key_columns, local_date, whole_number
 from vitalflow.schema import RECORD_COLUMNS, RECORD_CONTENT, WORKOUT_COLUMNS, WORKOUT_CONTENT
 
 # Content columns that the tables never leave NULL. They stay plain window keys, so
@@ -62,41 +61,23 @@ def _restore(df: DataFrame, content: list[str], never_null: tuple[str, ...]) ->
 
 def rank_by_arrival(rows: DataFrame, archives: DataFrame, content: list[str],
                     never_null: tuple[str, ...],
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
                     first_by: list | None = None) -> tuple[DataFrame, list[str]]:
     """Rows with ``_rn``: their rank in arrival order among rows of equal subject and content.
 
-    When the arrival table (one row per archive file) is checked to be small, archives
-    are numbered in arrival order on that table and the number is broadcast, so the
-    shuffle behind the window carries an 8-byte rank instead of each row's archive path
-    (the path only breaks ties between unannounced archives). Otherwise the arrival
-    time and path themselves order the rows, after a shuffle join.
-
     ``first_by`` columns, when given, order rows ahead of the arrival order (a phase:
     rows of an earlier phase win whatever their arrival).
 
     Returns the frame and the names of its content-key columns (``_k_*`` helpers included).
     """
-    arrivals = archive_arrivals(archives)
-    # Announcements outnumber the paths they announce, so counting them bounds the size.
-    if small_enough(archives.select("path"), max_broadcast_rows):
-        # Numbered in one partition: the table was just checked to be small.
-        numbered = arrivals.select("path", "received_at", F.row_number().over(
-            Window.orderBy(F.col("received_at").asc_nulls_last(), "path")).alias("_arrival"))
-        joined = (rows.join(F.broadcast(numbered), "path", "left")
-                  .withColumn("_tie", F.when(F.col("_arrival").isNull(), F.col("path"))))
-        order = [F.col("_arrival").asc_nulls_last(), F.col("_tie").asc(), F.col("position").asc()]
-    else:
-        joined = rows.join(arrivals, "path", "left")
-        order = arrival_order()
+    joined = rows.join(archive_arrivals(archives), "path", "left")
     keyed, keys = _keyed(joined, content, never_null)
-    w = Window.partitionBy(*keys).orderBy(*(list(first_by or []) + order))
+    w = Window.partitionBy(*keys).orderBy(*(first_by or []), *arrival_order())
     return _restore(keyed.withColumn("_rn", F.row_number().over(w)), content, never_null), keys
 
 
 def _drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(("_k_", "_n_"))
-                     or c in ("_rn", "received_at", "_arrival", "_tie")])
+                     or c in ("_rn", "received_at")])
 
 
 def dedup_records(rows: DataFrame, archives: DataFrame) -> DataFrame:
@@ -117,7 +98,7 @@ def workout_fields(rows: DataFrame) -> DataFrame:
     Units are not converted: the number is minutes whatever ``duration_unit`` says.
     """
     return (rows.withColumnRenamed("duration", "duration_text")
-            .withColumn("duration", F.col("duration_text").try_cast("double")))
+            .withColumn("duration", whole_number("duration_text")))
 
 
 def dedup_workouts(rows: DataFrame, archives: DataFrame) -> DataFrame:
@@ -201,7 +182,7 @@ def snapshot_overlap_stats(rows: DataFrame, archives: DataFrame) -> DataFrame:
         .groupBy("path").agg(F.first("subject_id").alias("subject_id"),
                              F.count(F.lit(1)).alias("n_rows"))
     new = dedup_records(rows, archives).groupBy("path").agg(F.count(F.lit(1)).alias("n_new"))
-    arrivals = broadcast_if_small(archive_arrivals(archives))
+    arrivals = archive_arrivals(archives)
     out = parsed.join(new, "path", "left").join(arrivals, "path", "left")
     n_new = F.coalesce(F.col("n_new"), F.lit(0))
     return out.select("subject_id", "path", "received_at", "n_rows", n_new.alias("n_new"),
@@ -213,23 +194,19 @@ def newest_archives(rows: DataFrame, archives: DataFrame) -> DataFrame:
     (latest earliest announcement, ties to the greatest path)."""
     paths = rows.select("subject_id", "path").distinct()
     arrivals = archive_arrivals(archives)
-    return (paths.join(broadcast_if_small(arrivals), "path", "left")
+    return (paths.join(arrivals, "path", "left")
             .groupBy("subject_id")
-            .agg(F.max_by("path", F.struct(F.col("received_at"), F.col("path"))
+            .agg(F.max_by("path", F.struct(F.col("received_at").isNull(), F.col("received_at"), F.col("path"))
                           ).alias("newest_path")))
 
 
-def mark_newest(rows: DataFrame, newest: DataFrame, small: bool | None = None) -> DataFrame:
+def mark_newest(rows: DataFrame, newest: DataFrame) -> DataFrame:
     """Adds ``_in_newest``: whether the row came from its subject's newest archive.
 
-    Joined on (subject, path), so if the per-subject table is too large to broadcast, the
-    fallback shuffle spreads rows by archive rather than by subject. ``small`` passes an
-    already made size check of ``newest``.
+    Joined on (subject, path), so that a shuffle spreads rows by archive, not by subject.
     """
     marks = newest.select("subject_id", F.col("newest_path").alias("path"),
                           F.lit(True).alias("_in_newest"))
-    if small if small is not None else small_enough(newest):
-        marks = F.broadcast(marks)
     return (rows.join(marks, ["subject_id", "path"], "left")
             .withColumn("_in_newest", F.coalesce(F.col("_in_newest"), F.lit(False))))
 
@@ -242,41 +219,43 @@ def dropped_by_newer_export(rows: DataFrame, archives: DataFrame) -> DataFrame:
     map-side, so many copies of one sample are reduced before the shuffle.
     """
     newest = newest_archives(rows, archives)
-    small = small_enough(newest)
-    keyed, keys = _keyed(mark_newest(rows, newest, small), RECORD_CONTENT, RECORD_NEVER_NULL)
+    keyed, keys = _keyed(mark_newest(rows, newest), RECORD_CONTENT, RECORD_NEVER_NULL)
     groups = keyed.groupBy(*keys).agg(F.max("_in_newest").alias("_present"))
     absent = (groups.where(~F.col("_present"))
               .groupBy("subject_id", "type").agg(F.count(F.lit(1)).alias("n_absent")))
-    return (absent.join(F.broadcast(newest) if small else newest, "subject_id", "left")
+    return (absent.join(newest, "subject_id", "left")
             .select("subject_id", "newest_path", "type", "n_absent"))
 
 
-def late_synced(records: DataFrame, archives: DataFrame) -> DataFrame:
-    """Per subject and device: stored records that arrived late, i.e. were missing from
-    an export made after their local day and first came with a later one.
+def late_synced(rows: DataFrame, archives: DataFrame) -> DataFrame:
+    """Per subject and device: stored records that synced late, i.e. that an export made
+    after their local day lacks and a later one has.
 
-    ``records`` are stored records (their ``path`` is the archive that first brought
-    them). A subject's export days are the first ten characters of its archives' export
-    timestamps. For each local day the next export strictly after it is found with a
+    Only loaded archives count, and a record came with the earliest export that contains it,
+    whenever that was received. A subject's export days are the first ten characters of its
+    archives' export timestamps; the next one strictly after a local day is found with a
     window over one row per subject and day, so no record is paired with archives.
     Output: ``subject_id, source, n_records, n_late, max_delay_days`` (days from the
     first export that should have held a record to the one that did).
     """
-    ann = announcements_dedup(archives).select(
-        "path", "subject_id", local_date("export_date_raw").alias("_export_day"))
-    dated = (records.where(F.col("local_date").isNotNull())
-             .join(broadcast_if_small(ann.select("path", F.col("_export_day").alias("_came"))),
-                   "path", "left"))
-    days = (dated.select("subject_id", "local_date", F.lit(False).alias("_export"))
-            .unionByName(ann.where(F.col("_export_day").isNotNull()).select(
-                "subject_id", F.col("_export_day").alias("local_date"),
-                F.lit(True).alias("_export")))
-            .groupBy("subject_id", "local_date").agg(F.max("_export").alias("_export")))
+    exports = announcements_dedup(archives).select("path", local_date("export_date_raw").alias("_export"))
+    dated = (rows.withColumn("local_date", local_date("start_raw")).where(F.col("local_date").isNotNull())
+             .join(exports, "path", "left"))
+    keyed, keys = _keyed(dated, RECORD_CONTENT, RECORD_NEVER_NULL)
+    records = keyed.groupBy(*keys).agg(
+        F.first("local_date").alias("local_date"), F.min("_export").alias("_came"),
+        F.min("_n_source").alias("_n_source"))
+    records = records.withColumn("source", F.when(~F.col("_n_source"), F.col("_k_source")))
+    loaded = rows.select("subject_id", "path").distinct().join(exports, "path")
+    days = (records.select("subject_id", "local_date", F.lit(False).alias("_made"))
+            .unionByName(loaded.where(F.col("_export").isNotNull()).select(
+                "subject_id", F.col("_export").alias("local_date"), F.lit(True).alias("_made")))
+            .groupBy("subject_id", "local_date").agg(F.max("_made").alias("_made")))
     after = (Window.partitionBy("subject_id").orderBy(F.unix_date("local_date"))
              .rangeBetween(1, Window.unboundedFollowing))
     nxt = days.select("subject_id", "local_date", F.date_from_unix_date(
-        F.min(F.when(F.col("_export"), F.unix_date("local_date"))).over(after)).alias("_due"))
-    marked = dated.join(broadcast_if_small(nxt), ["subject_id", "local_date"], "left")
+        F.min(F.when(F.col("_made"), F.unix_date("local_date"))).over(after)).alias("_due"))
+    marked = records.join(nxt, ["subject_id", "local_date"], "left")
     late = F.col("_came") > F.col("_due")
     return marked.groupBy("subject_id", "source").agg(
         F.count(F.lit(1)).alias("n_records"),

@@ -9,11 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalflow.functions import exact_decimal, month_label, parse_range_date, rounded_double
+from vitalflow.functions import (
+    WHOLE_NUMBER, exact_sum, month_label, parse_range_date, total_double, total_rounded,
+)
 
 
 def _minutes():
-    return exact_decimal("duration_text")
+    """The duration as written, NULL unless it is wholly a number."""
+    return F.when(F.col("duration_text").rlike(WHOLE_NUMBER), F.trim("duration_text"))
+
+
+def _mean_minutes():
+    """Mean of known durations, rounded once to 1 decimal."""
+    total, n = exact_sum(_minutes()), F.count(_minutes())
+    exact = F.round(F.try_divide(total["exact"], n), 1).cast("double")
+    return F.when(total["rest"].isNull(), exact).otherwise(total_double(total) / n)
 
 
 def workout_totals(workouts: DataFrame, keys: list) -> DataFrame:
@@ -23,8 +33,8 @@ def workout_totals(workouts: DataFrame, keys: list) -> DataFrame:
     dated = workouts.where(F.col("local_date").isNotNull())
     return dated.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        rounded_double(F.sum(_minutes()), 1).alias("total_min"),
-        rounded_double(F.avg(_minutes()), 1).alias("avg_min"))
+        total_rounded(exact_sum(_minutes()), 1).alias("total_min"),
+        _mean_minutes().alias("avg_min"))
 
 
 def workout_summary(workouts: DataFrame, start=None, end=None) -> DataFrame:
@@ -51,4 +61,4 @@ def workout_daily(workouts: DataFrame, keys: list | None = None) -> DataFrame:
     dated = workouts.where(F.col("local_date").isNotNull())
     return dated.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("workout_n"),
-        rounded_double(F.sum(_minutes()), 1).alias("workout_min"))
+        total_rounded(exact_sum(_minutes()), 1).alias("workout_min"))

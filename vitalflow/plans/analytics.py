@@ -89,7 +89,7 @@ def snapshot_overlap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_synced_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject and device, stored records that missed an export made after their day."""
-    return snapshots.late_synced(stored_records(spark, data_dir),
+    return snapshots.late_synced(read_table(spark, data_dir, "record_rows"),
                                  read_table(spark, data_dir, "export_archives"))
 
 

@@ -50,7 +50,7 @@ stored_workouts AS (
   SELECT subject_id, activity, try_cast(duration AS DOUBLE) AS duration, duration AS duration_text,
          duration_unit, source, start_raw, end_raw, created_raw, path,
          {_f(LOCAL_DATE, c='start_raw')} AS local_date,
-         try_cast(trim(duration) AS DECIMAL(30,10)) AS minutes_exact
+         try_cast(trim(duration) AS DECIMAL(38,18)) AS minutes_exact
   FROM w_ranked WHERE rn = 1)"""
 
 DEDUP_RECORDS_SQL = f"WITH {STORED} SELECT * FROM stored"
@@ -333,16 +333,19 @@ MERGE_RECORD_SNAPSHOTS_SQL = DEDUP_RECORDS_SQL
 MERGE_WORKOUT_SNAPSHOTS_SQL = DEDUP_WORKOUTS_SQL
 
 LATE_SYNCED_RECORDS_SQL = f"""WITH {STORED},
-ann AS (SELECT path,
-               coalesce(arg_min(subject_id, (received_at, archive_id)),
-                        arg_min(subject_id, (received_at, archive_id)) FILTER (WHERE subject_id IS NOT NULL),
-                        regexp_extract(path, '([^/]*)/[^/]*$', 1)) AS subject_id,
-               {_f(LOCAL_DATE, c='arg_min(export_date_raw, (received_at, archive_id))')} AS export_day
-        FROM export_archives GROUP BY path),
-recs AS (SELECT s.subject_id, s.source, s.local_date, a.export_day AS came,
-                (SELECT min(b.export_day) FROM ann b WHERE b.subject_id = s.subject_id
-                   AND b.export_day > s.local_date) AS due
-         FROM stored s LEFT JOIN ann a USING (path) WHERE s.local_date IS NOT NULL)
+exports AS (SELECT path, {_f(LOCAL_DATE, c='arg_min(export_date_raw, (received_at, archive_id))')} AS export_day
+            FROM export_archives GROUP BY path),
+held AS (SELECT r.*, e.export_day FROM record_rows r LEFT JOIN exports e USING (path)),
+recs AS (SELECT s.subject_id, s.source, s.local_date,
+                (SELECT min(h.export_day) FROM held h WHERE h.subject_id = s.subject_id
+                   AND h.type = s.type AND h.start_raw = s.start_raw
+                   AND coalesce(h.source, '') = coalesce(s.source, '')
+                   AND coalesce(h.end_raw, '') = coalesce(s.end_raw, '')
+                   AND coalesce(h.value, '') = coalesce(s.value, '')
+                   AND coalesce(h.unit, '') = coalesce(s.unit, '')) AS came,
+                (SELECT min(b.export_day) FROM (SELECT DISTINCT subject_id, export_day FROM held) b
+                 WHERE b.subject_id = s.subject_id AND b.export_day > s.local_date) AS due
+         FROM stored s WHERE s.local_date IS NOT NULL)
 SELECT subject_id, source, count(*) AS n_records, count(*) FILTER (WHERE came > due) AS n_late,
        max(date_diff('day', due, came)) FILTER (WHERE came > due) AS max_delay_days
 FROM recs GROUP BY subject_id, source"""

@@ -64,6 +64,14 @@ def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.stored_record_columns(store.read_records(spark, root))
 
 
+def archive_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new user's first load: creates both stores from the landed archives alone and
+    returns the record store."""
+    root = store.new_store_root(spark)
+    store.load_archives(spark, root, *_inputs(spark, data_dir))
+    return store.stored_record_columns(store.read_records(spark, root))
+
+
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole load; returns the archives it quarantined, with the reason."""
     root = _loaded_store(spark, data_dir)

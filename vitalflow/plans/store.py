@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from vitalflow.functions import content_hash
 from vitalflow.operators import snapshots
-from vitalflow.operators.joins import small_enough
 from vitalflow.schema import (
     RECORD_COLUMNS, RECORD_CONTENT, WORKOUT_COLUMNS, WORKOUT_CONTENT,
 )
@@ -114,12 +113,29 @@ def _commit(spark: SparkSession, root: str, batch: str, attempt: str, n_archives
      .parquet(os.path.join(root, "commits", f"batch={batch}", f"attempt={attempt}")))
 
 
-def _read_committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    path = os.path.join(root, table)
-    attempts = list(committed_attempts(spark, root).values())
-    if not attempts or not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("attempt").isin(attempts)).drop("attempt")
+def _schema(columns: list[str], **kinds: str) -> str:
+    """Column definitions in order; string unless ``kinds`` says otherwise."""
+    return ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns)
+
+
+STORE_SCHEMAS = {
+    "records": _schema(["key", *RECORD_COLUMNS, "batch", "attempt"], key="binary", local_date="date"),
+    "workouts": _schema(["key", *WORKOUT_COLUMNS, "batch", "attempt"], key="binary",
+                        local_date="date", duration="double"),
+    "quarantine": _schema(["archive_id", "subject_id", "path", "main_entry", "error", "batch",
+                           "attempt"], archive_id="bigint"),
+}
+
+
+def _read_committed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rows of committed loads; none where the store does not exist yet."""
+    path, schema = os.path.join(root, table), STORE_SCHEMAS[table]
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema).drop("attempt")
+    committed = spark.createDataFrame(list(committed_attempts(spark, root).items()),
+                                      "batch string, attempt string")
+    return (spark.read.schema(schema).parquet(path)
+            .join(committed, ["batch", "attempt"], "left_semi").drop("attempt"))
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
@@ -201,17 +217,12 @@ def batch_id(archive_ids: list[int]) -> str:
     return "load-" + hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
-def _new_against_store(incoming: DataFrame, stored: DataFrame, subjects: DataFrame
-                       ) -> DataFrame:
+def _new_against_store(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming rows whose (subject, key) is not stored.
 
-    Only the key columns of the store are read. When the incoming ``subjects`` are few
-    enough to broadcast, the store's keys are first cut to those subjects; otherwise
-    the anti join runs on (subject, key) directly, so no shuffle is keyed by subject.
+    Only the key columns of the store are read, and no shuffle is keyed by subject.
     """
     keys = stored.select("subject_id", "key")
-    if small_enough(subjects):
-        keys = keys.join(F.broadcast(subjects), "subject_id", "left_semi")
     return incoming.join(keys, ["subject_id", "key"], "left_anti")
 
 
@@ -240,9 +251,7 @@ def write_batch_records(spark: SparkSession, root: str, batch: str, attempt: str
     """Write the parse's records that the committed store lacks, as this attempt."""
     rows = arch.record_rows_of(parsed)
     incoming = snapshots.dedup_records(rows, archives)
-    # The winners have the same subjects as the parsed rows, read from the staged parse.
-    new = _new_against_store(_with_keys(incoming, RECORD_CONTENT), read_records(spark, root),
-                             rows.select("subject_id").distinct())
+    new = _new_against_store(_with_keys(incoming, RECORD_CONTENT), read_records(spark, root))
     _write_records(new, root, batch, attempt)
 
 
@@ -251,8 +260,7 @@ def write_batch_workouts(spark: SparkSession, root: str, batch: str, attempt: st
     """Write the parse's workouts that the committed store lacks, as this attempt."""
     rows = arch.workout_rows_of(parsed)
     incoming = snapshots.dedup_workouts(rows, archives)
-    new = _new_against_store(_with_keys(incoming, WORKOUT_CONTENT), read_workouts(spark, root),
-                             rows.select("subject_id").distinct())
+    new = _new_against_store(_with_keys(incoming, WORKOUT_CONTENT), read_workouts(spark, root))
     _write_workouts(new, root, batch, attempt)
 
 

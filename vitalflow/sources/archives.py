@@ -19,8 +19,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalflow.functions import folder_of, local_date
-from vitalflow.operators.joins import broadcast_if_small, small_enough
+from vitalflow.functions import folder_of, local_date, whole_number
 
 # Markers of a health export's root element; one must end within the first 512 bytes.
 ROOT_MARKERS = ("<HealthData", "DOCTYPE HealthData")
@@ -88,7 +87,7 @@ def archive_manifest(archives: DataFrame, entries: DataFrame) -> DataFrame:
                  F.when(decoy & F.col("has_root"), order)).alias("_decoy"))
     main = F.when(F.col("_has_real") == 1, F.col("_real")).otherwise(F.col("_decoy"))
     subjects = archive_subjects(archives).drop("received_at")
-    return (per_archive.join(broadcast_if_small(subjects), "archive_id", "left")
+    return (per_archive.join(subjects, "archive_id", "left")
             .select("archive_id",
                     "subject_id",
                     "path",
@@ -115,7 +114,7 @@ def document_parser(schema_ddl: str = PARSED_SCHEMA, batch_rows: int = BATCH_ROW
         k_record, k_workout, k_status = kinds
 
         def well_formed(data: bytes) -> bool:
-            p = expat.ParserCreate()
+            p = expat.ParserCreate("UTF-8")
             try:
                 p.Parse(data, True)
                 return True
@@ -170,7 +169,7 @@ def document_parser(schema_ddl: str = PARSED_SCHEMA, batch_rows: int = BATCH_ROW
                         counts[0] += 1
                         counts[2] += 1
 
-                parser = expat.ParserCreate()
+                parser = expat.ParserCreate("UTF-8")
                 parser.StartElementHandler = start
                 parser.EndElementHandler = end
                 chunk = 1 << 20
@@ -194,22 +193,18 @@ def main_documents(archives: DataFrame, entries: DataFrame,
 
     A file announced under several archive ids is parsed once, under its earliest
     announcement. Only the chosen entries are read from ``entries``, through a join
-    with the (small, size-checked) manifest, so no other entry's content moves.
+    with the manifest, so no other entry's content is parsed.
     """
     manifest = manifest if manifest is not None else archive_manifest(archives, entries)
     arrivals = archives.select("archive_id", "received_at")
     chosen = (manifest.where(F.col("main_entry").isNotNull())
-              .join(broadcast_if_small(arrivals), "archive_id", "left")
+              .join(arrivals, "archive_id", "left")
               .withColumn("_rn", F.row_number().over(
                   Window.partitionBy("path").orderBy(F.col("received_at").asc_nulls_last(),
                                                      "archive_id")))
               .where(F.col("_rn") == 1)
               .select("archive_id", "subject_id", "path",
                       F.col("main_order").alias("entry_order")))
-    # One chosen entry per archive at most: counting the entries' archive ids bounds the
-    # chosen table without computing the manifest (and reading every entry) twice.
-    if small_enough(entries.select("archive_id").distinct()):
-        chosen = F.broadcast(chosen)
     docs = entries.select("archive_id", "entry_order", "content").join(
         chosen, ["archive_id", "entry_order"], "inner")
     return docs.select("archive_id", "subject_id", "path", "content")
@@ -221,13 +216,13 @@ def parse_archives(archives: DataFrame, entries: DataFrame, partitions: int | No
 
     ``kind`` is ``record``, ``workout`` or ``status`` (one per parsed document, with its
     element counts or ``malformed_document``). ``partitions`` spreads the documents
-    over that many parse tasks (default: the session's default parallelism). Copies of
+    over that many parse tasks (default: as many as their size asks for). Copies of
     an entry land in the same task and are parsed once. A ``manifest`` already built
     from these archives may be passed in.
     """
     docs = main_documents(archives, entries, manifest)
-    n = partitions or docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(n, "archive_id").mapInArrow(document_parser(), PARSED_SCHEMA)
+    spread = docs.repartition(*([partitions] if partitions else []), "archive_id")
+    return spread.mapInArrow(document_parser(), PARSED_SCHEMA)
 
 
 def scanned_records(parsed: DataFrame) -> DataFrame:
@@ -242,7 +237,7 @@ def scanned_workouts(parsed: DataFrame) -> DataFrame:
     """Workout rows of a parse, with the duration as written and as a number."""
     return (parsed.where(F.col("kind") == KIND_WORKOUT)
             .select("subject_id", "path", "position", F.col("name").alias("activity"),
-                    F.col("duration").try_cast("double").alias("duration"),
+                    whole_number("duration").alias("duration"),
                     F.col("duration").alias("duration_text"), "duration_unit", "source",
                     "start_raw", "end_raw", "created_raw")
             .withColumn("local_date", local_date("start_raw")))
