@@ -33,3 +33,23 @@ def test_store_queries_prune_by_type(spark, sf001):
     expected = metrics.quantity(derived, STEPS, bucket="week")
     assert weekly.exceptAll(expected).count() == 0 and expected.exceptAll(weekly).count() == 0
     assert weekly.where(F.col("n") > 0).count() == weekly.count() > 0
+
+
+def test_first_load_creates_the_stores(spark, sf001):
+    archives, entries = (read_table(spark, sf001, t) for t in ("export_archives", "archive_entries"))
+    root = store.new_store_root(spark)
+    assert store.read_records(spark, root).count() == 0
+    store.load_archives(spark, root, archives, entries)
+    first = store.read_records(spark, root).count(), store.read_workouts(spark, root).count()
+    parsed = arch.parse_archives(archives, entries)
+    assert first == (snapshots.dedup_records(arch.record_rows_of(parsed), archives).count(),
+                     snapshots.dedup_workouts(arch.workout_rows_of(parsed), archives).count())
+    store.load_archives(spark, root, archives, entries)
+    assert first == (store.read_records(spark, root).count(), store.read_workouts(spark, root).count())
+
+
+def test_first_load_without_a_loadable_archive(spark, sf001):
+    archives, entries = (read_table(spark, sf001, t) for t in ("export_archives", "archive_entries"))
+    root = store.new_store_root(spark)
+    store.load_archives(spark, root, archives, entries.withColumn("content", F.lit("nothing")))
+    assert store.read_records(spark, root).count() == store.read_workouts(spark, root).count() == 0
