@@ -85,7 +85,7 @@ def test_parse_and_audit(spark):
     assert len(rows) == 5
     assert [r["value"] for r in rows[:2]] == ["0.873", "66"]
     assert [str(r["local_date"]) for r in rows[:2]] == ["2026-06-11", "2026-06-12"]
-    assert rows[2]["value"] == "HKCategoryValueSleepAnalysisAsleepCore" and rows[2]["unit"] is None
+    assert rows[2]["value"] == "HKCategoryValueSleepAnalysisInBed" and rows[2]["unit"] is None
     assert [r["position"] for r in rows] == [0, 1, 2, 4, 5]
     wk = arch.scanned_workouts(parsed).where(F.col("subject_id") == "s1").collect()
     assert len(wk) == 1 and wk[0]["duration"] == 22.75 and wk[0]["position"] == 3
