@@ -150,7 +150,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     paths = archives.select("path")
-    return paths.repartition("path").mapInArrow(read, READ_SCHEMA)
+    return paths.repartition(max(1, paths.count())).mapInArrow(read, READ_SCHEMA)
 
 
 def archived(pages: DataFrame) -> DataFrame:
