@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from vitalflow.llm.shared import written
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 #: Control strings of common chat templates, without their first character.
 CONTROL = r"(\|[a-z_]+\|>|/?s>|/?INST\]|</?SYS>>)"
@@ -72,6 +74,8 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     placed = (rows.withColumn("upto", F.sum("tokens").over(in_stretch))
               .join(stretches.select("conv", "stretch", "begin", "system"), ["conv", "stretch"])
               .withColumn("at", F.col("begin") + F.col("upto") - F.col("tokens") - F.col("system")))  # system turn: below 0
+    # Read twice below, once without the texts.
+    placed = written(placed.select("conv", "at", "tokens", "system", "role", "head", "segment"), "placed-turns")
 
     # Turns go by where they begin; one that would overfill its window gets the next for itself.
     room = F.greatest(F.lit(budget - history) - F.col("system"), F.lit(1))
