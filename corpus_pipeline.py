@@ -21,17 +21,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality.quality_score(F.col("text"), model, spark) >= jobs.GOOD)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, with a ``number`` of its own. Ids may repeat or be NULL, so they do not
+    tell rows apart; the numbers are written, so that every later read finds the same."""
+    return written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts, the newest."""
-    kept = exact_copies.exact_copies(docs, keep="largest").where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group of equal texts, the newest: that with the largest id, a NULL last,
+    and of those with the same id the last one read."""
+    rows = numbered(docs)
+    ranked = rows.select(F.struct("doc.doc_id", "number").alias("rank"), "doc.text")
+    kept = exact_copies.exact_copies(ranked, "rank", keep="largest").where("kept").select("rank.number")
+    return rows.join(kept, "number", "left_semi").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest id."""
+    """One row of each near-duplicate class: that with the smallest id, a NULL last, and of those
+    with the same id the first one read."""
     ship_package(spark)
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    classes = simhash.near_duplicates(rows.select("number", "doc.text"), "number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")).alias("first")
+    kept = (rows.select("number", "doc.doc_id").join(classes, "number")
+            .groupBy("component_id").agg(first).select("first.number"))
+    return rows.join(kept, "number", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
