@@ -31,6 +31,36 @@ def test_quality_on_unseen_texts(spark):
     assert none is None and docs.select(quality.quality_score(F.col("text"), none, spark)).distinct().count() == 1
 
 
+def test_quality_tells_texts_of_one_shape_apart(spark):
+    """Made-up texts of equally long words and equal punctuation: only the words, or only their
+    order, differ."""
+    pick = random.Random(3)
+    good, spam = ("the cat sat and saw one dog run".split(), "buy now win big for you hot".split())
+
+    def text(kind):
+        if kind == "spam":
+            words = pick.choices(spam, k=40)
+        else:
+            at = pick.randrange(8)
+            words = [good[(at + i) % 8] for i in range(40)]
+            if kind == "salad":
+                pick.shuffle(words)
+        return " ".join(words).capitalize() + "."
+
+    rows = [(i, text(kind), int(kind == "good")) for i, kind in enumerate(["good", "spam", "good", "salad"] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, score int")
+    model = quality.learn(docs, docs.where("doc_id < 200").select("doc_id", F.col("score").alias("quality")))
+    scored = docs.where("doc_id >= 200").select("score", quality.quality_score(F.col("text"), model, spark).alias("s"))
+    assert all((r.s >= 0.5) == r.score for r in scored.collect())
+
+
+def test_rarity_counts_all_documents(spark):
+    docs = spark.createDataFrame([(i, "common rare" if i == 0 else "common") for i in range(50)], "doc_id bigint, text string")
+    labels = docs.where("doc_id = 0").selectExpr("doc_id", "1 AS quality")
+    rarity = quality.learn(docs, labels).rarity[quality.term_weights(b"common rare") > 0]
+    assert rarity.min() == 1 and rarity.max() > 4
+
+
 def slow_hits(text, items, window):
     """Places and items by comparing every window of every item with every place."""
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

@@ -1,15 +1,16 @@
 """Text quality by a vote of the nearest labelled texts in a latent-semantic space.
 
-A text's terms are pairs of neighbouring character kinds and repeated words, so texts of any
-language share them. Weighted by rarity and projected on the main directions of the labelled
-texts, each text becomes a short vector; its score is the share of good texts among the most
-similar labelled ones, weighted by similarity.
+A text's terms are its words and pairs of neighbouring words, both hashed, and, for texts whose
+words are new, pairs of neighbouring character kinds and repeated words. Weighted by their rarity
+among all documents and projected on the main directions of the labelled texts, each text becomes
+a short vector; its score is the share of good texts among the most similar labelled ones,
+weighted by similarity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,12 @@ from pyspark.sql.types import BinaryType
 
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 KINDS = 6 + len(PUNCTUATION)
-TERMS = KINDS * KINDS + 1  # pairs of kinds, and words that repeat the one before
+HASH_BITS = 14
+HASHED = 1 << HASH_BITS  # words and pairs of words
+TERMS = HASHED + KINDS * KINDS + 1  # then pairs of kinds, and words that repeat the one before
+FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
+INVERSE = pow(FACTOR, -1, 1 << 64)
+BLOCK = 256  # texts whose terms are spread out at once
 
 
 def _kinds() -> np.ndarray:
@@ -34,17 +40,36 @@ def _kinds() -> np.ndarray:
 
 
 KIND_OF = _kinds()
+#: What a byte adds to its word's hash: the same for a letter and its capital, 0 between words.
+LETTER = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b * (b > 127) for b in range(256)], np.uint64)
+
+
+def word_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word in order. A character of three bytes or more begins a word, as
+    many languages that have them put no spaces between words."""
+    letters = LETTER[data]
+    begins = (letters > 0) & (np.append(0, letters[:-1]) == 0) | (data >= 0xE0)
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    sums = np.add.reduceat(letters * np.cumprod(np.full(len(data), FACTOR, np.uint64)), starts)
+    return sums * np.cumprod(np.full(len(data), INVERSE, np.uint64))[starts]  # as if each began the text
 
 
 def term_weights(text: bytes) -> np.ndarray:
     """Square roots of the terms' shares in the text; all zero for a text of under two bytes."""
-    kinds = KIND_OF[np.frombuffer(text, np.uint8)]
-    if len(kinds) < 2:
+    data = np.frombuffer(text, np.uint8)
+    if len(data) < 2:
         return np.zeros(TERMS, np.float32)
-    counts = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=TERMS).astype(np.float64)
-    words = text.split()
-    counts[-1] = 8 * sum(map(bytes.__eq__, words, words[1:]))
-    return np.sqrt(counts / len(kinds)).astype(np.float32)
+    hashes = word_hashes(data)
+    repeats = np.count_nonzero(hashes[1:] == hashes[:-1])
+    hashes = np.concatenate([hashes, hashes[:-1] * np.uint64(FACTOR) + hashes[1:] + np.uint64(1)])
+    places = ((hashes ^ hashes >> np.uint64(32)) * np.uint64(FACTOR) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+    kinds = KIND_OF[data]
+    shapes = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=TERMS - HASHED).astype(np.float64)
+    shapes[-1] = 8 * repeats
+    shares = np.bincount(places, minlength=HASHED) / max(len(places), 1), shapes / len(data)
+    return np.sqrt(np.concatenate(shares)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -71,20 +96,61 @@ class QualityModel:
         return np.where(terms.any(1), score, self.labels.mean())
 
 
-def fit(terms: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 15) -> QualityModel:
-    seen = (terms > 0).sum(0)
-    rarity = np.log((1 + len(terms)) / (1 + seen)).astype(np.float32) + 1
-    weighted = terms * rarity
-    _, directions = np.linalg.eigh(weighted.T @ weighted)
-    model = QualityModel(rarity, directions[:, ::-1][:, :dimensions].astype(np.float32), np.empty(0),
-                         labels.astype(np.float32), neighbours)
-    return QualityModel(rarity, model.directions, model.project(terms), model.labels, neighbours)
+def packed(terms: np.ndarray) -> bytes:
+    """The places of the terms that a text has, then their weights."""
+    places = np.flatnonzero(terms)
+    return places.astype("<u2").tobytes() + terms[places].astype("<f4").tobytes()
+
+
+def unpacked(rows: list[bytes]) -> np.ndarray:
+    terms = np.zeros((len(rows), TERMS), np.float32)
+    for row, data in zip(terms, rows):
+        n = len(data) // 6
+        row[np.frombuffer(data, "<u2", n)] = np.frombuffer(data, "<f4", n, 2 * n)
+    return terms
+
+
+def fit(texts: list[bytes], labels: np.ndarray, rarity: np.ndarray, dimensions: int = 32,
+        neighbours: int = 15) -> QualityModel:
+    """A model from packed terms. The main directions come from repeated products with the terms,
+    of which one block is spread out at a time."""
+
+    def blocks() -> Iterator[np.ndarray]:
+        return (unpacked(texts[at:at + BLOCK]) for at in range(0, len(texts), BLOCK))
+
+    basis = np.random.default_rng(0).standard_normal((TERMS, dimensions + 16)).astype(np.float32)
+    for _ in range(4):
+        basis, _ = np.linalg.qr(sum(x.T @ (x @ basis) for x in (terms * rarity for terms in blocks())))
+    inner = np.concatenate([(terms * rarity) @ basis for terms in blocks()])
+    _, turned = np.linalg.eigh(inner.T @ inner)
+    model = QualityModel(rarity, basis @ turned[:, ::-1][:, :dimensions], np.empty(0), labels.astype(np.float32), neighbours)
+    return replace(model, vectors=np.concatenate([model.project(terms) for terms in blocks()]))
 
 
 @arrow_udf(BinaryType())
 def packed_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        yield pa.array([term_weights(t.as_py()).tobytes() for t in batch], pa.binary())
+        yield pa.array([packed(term_weights(t.as_py())) for t in batch], pa.binary())
+
+
+def term_rarity(docs: DataFrame, text_col: str) -> np.ndarray:
+    """Each term's weight by the number of documents that have it, counted over all of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(TERMS + 1, np.int64)  # the last: how many documents there are
+        for batch in batches:
+            for text in batch.column(0):
+                seen[:-1] += term_weights(text.as_py()) > 0
+            seen[-1] += len(batch)
+        places = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"term": places, "n": seen[places]})
+
+    sums = (docs.select(_bytes(F.col(text_col))).mapInArrow(count, "term bigint, n bigint")
+            .groupBy("term").agg(F.sum("n").alias("n")).collect())  # one row for each term
+    seen = np.zeros(TERMS + 1)
+    for row in sums:
+        seen[row["term"]] = row["n"]
+    return (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1).astype(np.float32)
 
 
 def _bytes(text: Column) -> Column:
@@ -93,7 +159,8 @@ def _bytes(text: Column) -> Column:
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality", sample: int = 4000) -> QualityModel | None:
-    """A model from at most ``sample`` labelled rows, chosen by a hash of their ids.
+    """A model from at most ``sample`` labelled rows, chosen by a hash of their ids, and from the
+    terms' rarity among all ``docs``.
 
     ``labels`` has ``id_col`` and a 0/1 ``label_col``; rows with a NULL in either are left out.
     Returns None if no labelled text is found.
@@ -107,7 +174,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             .orderBy(F.xxhash64("id"), "id", "label", "terms").limit(sample).collect())
     if not rows:
         return None
-    return fit(np.stack([np.frombuffer(r["terms"], np.float32) for r in rows]), np.array([r["label"] for r in rows]))
+    return fit([r["terms"] for r in rows], np.array([r["label"] for r in rows]), term_rarity(docs, text_col))
 
 
 def quality_score(text: Column, model: QualityModel | None, session) -> Column:
@@ -121,8 +188,8 @@ def quality_score(text: Column, model: QualityModel | None, session) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             scores = [np.empty(0)]
-            for at in range(0, len(batch), 512):
-                terms = np.stack([term_weights(t.as_py()) for t in batch[at:at + 512]])
+            for at in range(0, len(batch), BLOCK):
+                terms = np.stack([term_weights(t.as_py()) for t in batch[at:at + BLOCK]])
                 scores.append(sent.value.scores(terms))
             yield pa.array(np.clip(np.concatenate(scores), 0, 1), pa.float64())
 
