@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm import archives, boilerplate, decontaminate, exact_copies, merge_tokens, quality, secrets, simhash
+from vitalflow.llm import (
+    archives, boilerplate, centroids, decontaminate, exact_copies, merge_tokens, quality, secrets, simhash, substrings,
+)
 from vitalflow.llm.shared import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -88,3 +91,20 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
                                             os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 20 words that stand earlier in the collection."""
+    found = substrings.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("factors", F.lit(0).cast("bigint"), lambda n, f: n + f["end"] - f["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, with how tight its cluster and the whole clustering are."""
+    found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), "sha2(concat('3:', vec_id), 256)")
+    sums = {row["cluster"]: row["sum"] for row in found.assigned.groupBy("cluster").agg(F.sum("distance").alias("sum")).collect()}
+    clusters = [(k, sums.get(k, 0), sum(sums.values()), hashlib.sha256(",".join(map(str, middle)).encode()).hexdigest())
+                for k, middle in enumerate(found.centroids.tolist())]
+    about = spark.createDataFrame(clusters, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.assigned.join(about, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
