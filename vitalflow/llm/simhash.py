@@ -98,7 +98,8 @@ def group_bits(n: int, both: np.ndarray, partitions: int) -> list[list[int]]:
 
 def plan_probes(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """The partitions to probe, each with its threshold, at the least estimated cost."""
-    share = np.diag(both) / max(n, 1)
+    n = max(n, 1)  # without rows every plan would cost nothing
+    share = np.diag(both) / n
     best: tuple[float, list[tuple[list[int], int]]] = (float("inf"), [])
     for partitions in range(1, distance + 2):
         groups = group_bits(n, both, partitions)
