@@ -5,43 +5,26 @@ document is found by content, whatever its localized name, from the first 512 by
 of each candidate entry; only those heads are read to build the manifest, and only
 main documents ever reach Python.
 
-Parsing runs in ``mapInArrow``: the main documents are hash-partitioned over tasks,
-and each task streams its documents through expat, emitting Arrow batches of
-bounded size. A document is first checked for well-formedness (a fast pass with no
-callbacks), so a document cut off mid-element yields no rows and is reported as
-malformed instead.
+Parsing runs in ``mapInArrow`` (see ``documents``): the main documents are spread over
+tasks by archive, or read straight from ZIP files by the tasks themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalflow.functions import folder_of, local_date, whole_number
-
-# Markers of a health export's root element; one must end within the first 512 bytes.
-ROOT_MARKERS = ("<HealthData", "DOCTYPE HealthData")
-HEAD_BYTES = 512
-DECOY_SUFFIX = "export_cda.xml"
-
-NO_MAIN_DOCUMENT = "no_main_document"
-MALFORMED_DOCUMENT = "malformed_document"
-
-# Rows per Arrow batch emitted by the parser.
-BATCH_ROWS = 10_000
-
-PARSED_SCHEMA = (
-    "archive_id bigint, subject_id string, path string, kind string, position bigint, "
-    "name string, source string, unit string, value string, duration string, "
-    "duration_unit string, start_raw string, end_raw string, created_raw string, "
-    "n_records bigint, n_workouts bigint, error string")
-
-KIND_RECORD = "record"
-KIND_WORKOUT = "workout"
-KIND_STATUS = "status"
+from vitalflow.functions import folder_of, lenient_number, local_date, whole_number
+from vitalflow.sources.documents import (
+    DECOY_SUFFIX, HEAD_BYTES, KIND_RECORD, KIND_STATUS, KIND_WORKOUT, MALFORMED_DOCUMENT, NO_MAIN_DOCUMENT,
+    PARSED_SCHEMA, PRESSURE_SCHEMA, ROOT_MARKERS, UNREADABLE_FILE, document_parser, entry_texts,
+    pressure_elements, sample_elements, zip_entries,
+)
 
+__all__ = ["MALFORMED_DOCUMENT", "NO_MAIN_DOCUMENT", "PARSED_SCHEMA", "UNREADABLE_FILE", "archive_manifest",
+           "blood_pressure_readings", "ingest_audit", "main_documents", "parse_archives", "parse_zip_files",
+           "quarantine", "record_rows_of", "scanned_records", "scanned_workouts", "workout_rows_of",
+           "zip_file_manifest", "zip_files"]
 
 def _marker_within_head(head, marker: str):
     """True when ``marker`` ends within the first HEAD_BYTES bytes of the UTF-8 text."""
@@ -96,95 +79,11 @@ def archive_manifest(archives: DataFrame, entries: DataFrame) -> DataFrame:
                     F.when(main.isNull(), F.lit(NO_MAIN_DOCUMENT)).alias("error")))
 
 
-def document_parser(schema_ddl: str = PARSED_SCHEMA, batch_rows: int = BATCH_ROWS):
-    """The ``mapInArrow`` body that parses main documents into record, workout and status
-    rows. Built as a closure, so it is shipped to executors by value and needs nothing
-    beyond the standard library and pyarrow there."""
-    kinds = (KIND_RECORD, KIND_WORKOUT, KIND_STATUS)
-    malformed = MALFORMED_DOCUMENT
-
-    def parse(batches: Iterator) -> Iterator:
-        import xml.parsers.expat as expat
-
-        import pyarrow as pa
-
-        fields = [f.split() for f in schema_ddl.split(", ")]
-        types = {"bigint": pa.int64(), "string": pa.string()}
-        schema = pa.schema([(n, types[t]) for n, t in fields])
-        k_record, k_workout, k_status = kinds
-
-        def well_formed(data: bytes) -> bool:
-            p = expat.ParserCreate("UTF-8")
-            try:
-                p.Parse(data, True)
-                return True
-            except expat.ExpatError:
-                return False
-
-        def to_batch(rows: list) -> pa.RecordBatch:
-            cols = list(zip(*rows))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(c), type=schema.field(i).type) for i, c in enumerate(cols)],
-                schema=schema)
-
-        seen: set = set()
-        for batch in batches:
-            ids = batch.column("archive_id").to_pylist()
-            subjects = batch.column("subject_id").to_pylist()
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for row, (archive_id, subject_id, path) in enumerate(zip(ids, subjects, paths)):
-                if archive_id in seen:
-                    continue
-                seen.add(archive_id)
-                # One document is turned into Python text at a time.
-                data = (contents[row].as_py() or "").encode("utf-8")
-                if not well_formed(data):
-                    yield to_batch([(archive_id, subject_id, path, k_status, None, None, None,
-                                     None, None, None, None, None, None, None, 0, 0, malformed)])
-                    continue
-                out: list = []
-                stack: list = []
-                counts = [0, 0, 0]
-
-                def start(tag, attrs, stack=stack):
-                    stack.append(attrs if tag in ("Record", "Workout") else None)
-
-                def end(tag, stack=stack, out=out, counts=counts, head=(archive_id, subject_id,
-                                                                       path)):
-                    a = stack.pop()
-                    if tag == "Record":
-                        g = a.get
-                        out.append(head + (k_record, counts[0], g("type", ""), g("sourceName"),
-                                           g("unit"), g("value"), None, None, g("startDate", ""),
-                                           g("endDate"), g("creationDate"), None, None, None))
-                        counts[0] += 1
-                        counts[1] += 1
-                    elif tag == "Workout":
-                        g = a.get
-                        out.append(head + (k_workout, counts[0], g("workoutActivityType", ""),
-                                           g("sourceName"), None, None, g("duration"),
-                                           g("durationUnit"), g("startDate", ""), g("endDate"),
-                                           g("creationDate"), None, None, None))
-                        counts[0] += 1
-                        counts[2] += 1
-
-                parser = expat.ParserCreate("UTF-8")
-                parser.StartElementHandler = start
-                parser.EndElementHandler = end
-                chunk = 1 << 20
-                for i in range(0, len(data), chunk):
-                    parser.Parse(data[i:i + chunk], False)
-                    while len(out) >= batch_rows:
-                        yield to_batch(out[:batch_rows])
-                        del out[:batch_rows]
-                parser.Parse(b"", True)
-                out.append((archive_id, subject_id, path, k_status, None, None, None, None,
-                            None, None, None, None, None, None, counts[1], counts[2], None))
-                for i in range(0, len(out), batch_rows):
-                    yield to_batch(out[i:i + batch_rows])
-
-    return parse
+def first_announced(listed: DataFrame, archives: DataFrame) -> DataFrame:
+    """Of the ``listed`` archives with the same path, the one announced first."""
+    order = Window.partitionBy("path").orderBy(F.col("received_at").asc_nulls_last(), "archive_id")
+    return (listed.join(archives.select("archive_id", "received_at"), "archive_id", "left")
+            .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn", "received_at"))
 
 
 def main_documents(archives: DataFrame, entries: DataFrame,
@@ -196,15 +95,8 @@ def main_documents(archives: DataFrame, entries: DataFrame,
     with the manifest, so no other entry's content is parsed.
     """
     manifest = manifest if manifest is not None else archive_manifest(archives, entries)
-    arrivals = archives.select("archive_id", "received_at")
-    chosen = (manifest.where(F.col("main_entry").isNotNull())
-              .join(arrivals, "archive_id", "left")
-              .withColumn("_rn", F.row_number().over(
-                  Window.partitionBy("path").orderBy(F.col("received_at").asc_nulls_last(),
-                                                     "archive_id")))
-              .where(F.col("_rn") == 1)
-              .select("archive_id", "subject_id", "path",
-                      F.col("main_order").alias("entry_order")))
+    chosen = (first_announced(manifest.where(F.col("main_entry").isNotNull()), archives)
+              .select("archive_id", "subject_id", "path", F.col("main_order").alias("entry_order")))
     docs = entries.select("archive_id", "entry_order", "content").join(
         chosen, ["archive_id", "entry_order"], "inner")
     return docs.select("archive_id", "subject_id", "path", "content")
@@ -221,8 +113,63 @@ def parse_archives(archives: DataFrame, entries: DataFrame, partitions: int | No
     from these archives may be passed in.
     """
     docs = main_documents(archives, entries, manifest)
-    spread = docs.repartition(*([partitions] if partitions else []), "archive_id")
-    return spread.mapInArrow(document_parser(), PARSED_SCHEMA)
+    return _spread(docs, partitions).mapInArrow(document_parser(entry_texts(), sample_elements()), PARSED_SCHEMA)
+
+
+def _spread(docs: DataFrame, partitions: int | None) -> DataFrame:
+    return docs.repartition(*([partitions] if partitions else []), "archive_id")
+
+
+def zip_files(spark: SparkSession, folder: str, archives: DataFrame) -> DataFrame:
+    """``archive_id, file`` of every announced archive whose ZIP file lies anywhere in ``folder``,
+    found by the file's name and the name of the folder that holds it. No file is opened."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip")
+             .load(folder).select(F.col("path").alias("file")))
+
+    def name(path):
+        return F.substring_index(path, "/", -2)
+
+    return (found.withColumn("_name", name("file"))
+            .join(archives.select("archive_id", name("path").alias("_name")), "_name").select("archive_id", "file"))
+
+
+def parse_zip_files(archives: DataFrame, files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Parse the main document of every ZIP file in ``files`` (``archive_id, file``) into rows of
+    ``PARSED_SCHEMA``, without unpacking anything else.
+
+    The status row of a file names its main document, or says why there is none. A file without an
+    announcement belongs to the subject that its folder names. ``partitions``: parse tasks, by default
+    three for each core, since a few paths say nothing about the size of the files.
+    """
+    announced = files.join(archive_subjects(archives), "archive_id", "left")
+    listed = announced.select("archive_id", F.coalesce("subject_id", folder_of("file")).alias("subject_id"),
+                              F.coalesce("path", "file").alias("path"), "file")
+    tasks = partitions or 3 * files.sparkSession.sparkContext.defaultParallelism
+    return (_spread(first_announced(listed, archives), tasks)
+            .mapInArrow(document_parser(zip_entries(), sample_elements()), PARSED_SCHEMA))
+
+
+def zip_file_manifest(archives: DataFrame, files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The manifest of parsed ZIP files, with the columns of ``archive_manifest``."""
+    found = (parsed.where(F.col("kind") == KIND_STATUS)
+             .select("path", F.col("name").alias("main_entry"), F.col("subject_id").alias("_subject"), "error"))
+    listed = files.join(archive_subjects(archives), "archive_id", "left").withColumn("path", F.coalesce("path", "file"))
+    return listed.join(found, "path", "left").select(
+        "archive_id", F.coalesce("subject_id", "_subject").alias("subject_id"), "path", "main_entry",
+        F.lit(None).cast("int").alias("main_order"), "error")
+
+
+def blood_pressure_readings(archives: DataFrame, entries: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Systolic and diastolic value of each blood-pressure measurement, one row for equal readings.
+
+    A reading takes source and times from the element that encloses its two records. One with only one
+    half is kept. Every archive repeats the subject's whole history, so copies are dropped.
+    """
+    parser = document_parser(entry_texts(), pressure_elements(), PRESSURE_SCHEMA)
+    found = _spread(main_documents(archives, entries), partitions).mapInArrow(parser, PRESSURE_SCHEMA)
+    return found.select(
+        "subject_id", "source", "start_raw", "end_raw", local_date("start_raw").alias("local_date"),
+        lenient_number("systolic").alias("systolic"), lenient_number("diastolic").alias("diastolic")).distinct()
 
 
 def scanned_records(parsed: DataFrame) -> DataFrame:
