@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.operators import intervals, metrics, prepare, sleep, snapshots, workouts
+from vitalflow.operators import devices, intervals, metrics, prepare, sleep, snapshots, workouts
 from vitalflow.functions import local_date
 from vitalflow.schema import (
     RECORD_COLUMNS, WORKOUT_COLUMNS, BODY_MASS, CUMULATIVE_TYPES, HEART_RATE, HRV, QUANTITY_PREFIX, RESTING_HR, SLEEP_TYPE,
@@ -362,3 +362,18 @@ def interval_priority_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     recs = stored_records(spark, data_dir).where(F.col("type").isin(CUMULATIVE_TYPES))
     return intervals.interval_priority_merge(store.checkpointed(recs), CUMULATIVE_TYPES)
+
+
+def sleep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole sleeps of each subject, joined over midnight and over parallel devices."""
+    return sleep.sleep_sessions(stored_records(spark, data_dir))
+
+
+def renamed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device names under which the same samples are stored twice."""
+    return devices.renamed_sources(stored_records(spark, data_dir))
+
+
+def split_day_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dominant-device rule misses on days that devices share, per cumulative metric."""
+    return devices.split_day_undercount(stored_records(spark, data_dir), CUMULATIVE_TYPES)
