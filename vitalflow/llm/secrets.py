@@ -1,14 +1,17 @@
 """Secrets in texts: three patterns, and a character network for what has no telling form.
 
 The patterns find assigned values, access keys and hex strings. Every other long run of key
-characters is a candidate: a small convolutional network reads it with its surroundings. It
-learns from labelled findings, and its threshold is the highest that still finds the asked
-share of held-out secrets.
+characters is a candidate, as are the parts of one that lie outside the patterns' spans: a small
+convolutional network reads it with its surroundings, long ones in overlapping windows. It learns from
+labelled findings, by default from made-up ones, and its threshold is the highest that still finds
+the asked share of held-out secrets.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,8 +27,9 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "learned")
-#: A run of key characters with at least one letter and one digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{12,}")
+#: A run of key characters; it is a candidate if it has a letter and a digit.
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+MIXED = re.compile(r"[A-Za-z][^A-Za-z0-9]*[0-9]|[0-9][^A-Za-z0-9]*[A-Za-z]")
 
 BEFORE, FIRST, LAST, AFTER = 24, 32, 16, 8
 LENGTH = BEFORE + FIRST + LAST + AFTER
@@ -39,19 +43,66 @@ def context_of(text: str, start: int, end: int) -> str:
             + text[max(start, end - LAST):end].rjust(LAST) + text[end:end + AFTER].ljust(AFTER))
 
 
-def scan_text(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str, int]]]:
-    """Pattern spans (start, end, kind), and all candidates (start, end, context, 1 if in a span)."""
+def contexts_of(text: str, start: int, end: int) -> list[str]:
+    """The contexts of a run: one, or for a long run those of windows that overlap by half."""
+    width = FIRST + LAST
+    starts = [*range(start, end - width, width // 2), max(start, end - width)]
+    return [context_of(text, a, min(end, a + width)) for a in starts]
+
+
+def scan_text(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, list[str]]]]:
+    """Pattern spans (start, end, kind), and the candidates outside them (start, end, contexts)."""
     spans = [(m.start(), m.end(), 0) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     spans.sort(key=lambda s: (s[0], s[2]))
-    runs, at, reach = [], 0, -1
-    for m in CANDIDATE.finditer(text):
-        while at < len(spans) and spans[at][0] < m.end():
-            reach = max(reach, spans[at][1])
-            at += 1
-        runs.append((m.start(), m.end(), context_of(text, m.start(), m.end()), int(reach > m.start())))
-    return [(a, b, KINDS[k]) for a, b, k in spans], runs
+    runs, next_span, reach = [], 0, 0
+    for m in RUN.finditer(text):
+        at = max(m.start(), reach)
+        while next_span < len(spans) and spans[next_span][0] < m.end():
+            start, end, _ = spans[next_span]
+            runs.append((at, start))
+            reach = max(reach, end)
+            at, next_span = max(at, reach), next_span + 1
+        runs.append((at, m.end()))
+    candidates = [(a, b, contexts_of(text, a, b)) for a, b in runs if b - a >= 12 and MIXED.search(text, a, b)]
+    return [(a, b, KINDS[k]) for a, b, k in spans], candidates
+
+
+def made_up_findings(n: int = 4000, seed: int = 0) -> tuple[list[str], np.ndarray]:
+    """Contexts of ``n`` made-up texts and whether they show a secret: random keys on their own, after a
+    telling word or within a path, against the names, paths, hosts, versions and dates that texts hold."""
+    make = random.Random(seed)
+    pick = make.choice
+    digits = lambda k: "".join(make.choices(string.digits, k=k))
+    alphabets = [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
+                 string.ascii_letters + string.digits + "_-", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits]
+
+    def word():
+        made = "".join(pick("bcdfghklmnprstvwz") + pick(["a", "e", "i", "o", "u", "ea", "er", "en"]) for _ in range(make.randrange(1, 5)))
+        return pick([made, made, made.capitalize()])
+
+    def name():
+        date = f"20{digits(2)}{pick('-_')}0{digits(1)}{pick('-_')}1{digits(1)}"
+        return pick([f"{word()}{word()}.{digits(2)}", f"mail{digits(1)}.{word()}.com", f"{word()}-{digits(1)}.{digits(2)}.{digits(1)}",
+                     f"{date}-{word()}", f"{word()}_{digits(8)}_{digits(6)}.jpg", f"{word()}{word().capitalize()}{digits(1)}{word()}",
+                     f"www.{word()}{digits(2)}.org/{word()}", f"{digits(6)}.{digits(3)}{word()[:2]}", f"{word()}-{word()}-{digits(3)}", word()])
+
+    contexts, labels = [], []
+    for i in range(n):
+        names = [name() for _ in range(pick([1, 1, 2, 5]))]
+        key = "".join(make.choices(pick(alphabets), k=make.randrange(20, 65)))
+        if secret := i % 2 == 0:
+            names = pick([[key], [key], [*names, key], [*names, key, name()]])
+        run = "/".join(names)
+        before = " ".join([*(word() for _ in range(make.randrange(5))), pick(["", "key ", "is ", "the key is ", "use ", f"{word()} ", f"{word()}@"])])
+        text = f"{before}{run}{pick([' ', '@', '.', chr(10), ', '])}{word()} {word()}"
+        for m in RUN.finditer(text, len(before) if before.endswith((" ", "@")) or not before else 0):
+            for context in contexts_of(text, m.start(), m.end()):
+                shown = secret and any(key[k:k + 16] in context for k in range(0, len(key) - 15))
+                contexts.append(context)
+                labels.append(int(shown))
+    return contexts, np.array(labels)
 
 
 def signs_of(contexts: list[str]) -> np.ndarray:
@@ -136,11 +187,10 @@ def train(contexts: list[str], labels: np.ndarray, recall: float = 0.99, rounds:
 
 
 def _scanned(text: Column) -> Column:
-    @arrow_udf("spans array<struct<start:int,end:int,kind:string>>, "
-               "runs array<struct<start:int,end:int,context:string,known:int>>")
+    @arrow_udf("spans array<struct<start:int,end:int,kind:string>>, runs array<struct<start:int,end:int,contexts:array<string>>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
-        run = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("context", pa.string()), ("known", pa.int32())])
+        run = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("contexts", pa.list_(pa.string()))])
         named = lambda rows, kind: [dict(zip((f.name for f in kind), row)) for row in rows]
         for batch in batches:
             found = [scan_text(t.as_py()) for t in batch]
@@ -150,45 +200,40 @@ def _scanned(text: Column) -> Column:
     return scan(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def labelled_findings(scans: DataFrame, sample: int) -> tuple[list[str], np.ndarray]:
-    """Up to ``sample`` contexts each of runs within a pattern's span and of others, by hash.
-
-    A secret is also shown with nothing before it, so that the run itself has to tell."""
-    runs = scans.select(F.explode("runs").alias("run")).select("run.context", "run.known").distinct()
-    picked = [runs.where(F.col("known") == k).orderBy(F.xxhash64("context"), "context").limit(sample) for k in (0, 1)]
+def labelled_findings(findings: DataFrame, sample: int) -> tuple[list[str], np.ndarray]:
+    """Up to ``sample`` different contexts of each label, by hash."""
+    picked = [findings.where(F.col("known") == k).select("context", "known").distinct()
+              .orderBy(F.xxhash64("context"), "context").limit(sample) for k in (0, 1)]
     rows = picked[0].unionAll(picked[1]).collect()
-    bare = [" " * BEFORE + r["context"][BEFORE:] for r in rows if r["known"]]
-    return [r["context"] for r in rows] + bare, np.array([r["known"] for r in rows] + [1] * len(bare))
+    return [r["context"] for r in rows], np.array([r["known"] for r in rows])
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", findings: DataFrame | None = None,
-                 sample: int = 2000, recall: float = 0.99) -> DataFrame:
+                 sample: int = 2000, recall: float = 0.97) -> DataFrame:
     """``id_col`` and ``spans`` per row: ``start``, ``end`` (code points, end exclusive) and ``kind``.
 
     Kinds are ``assign``, ``access`` and ``hex`` for the patterns and ``learned`` for runs that only
     the network takes for secrets. ``findings`` has labelled ``context`` (as ``context_of`` gives it)
-    and ``known`` (1: secret), of which ``sample`` of each label are used; without it, the patterns
-    label the table's own runs. Spans come by start, then kind. Too few findings: patterns only.
-    NULL texts count as empty, repeated rows are scanned each.
+    and ``known`` (1: secret), of which ``sample`` of each label are used; without it, made-up ones
+    serve. Spans come by start, then kind. Too few findings: patterns only. NULL texts count as
+    empty, repeated rows are scanned each.
     """
     scans = written(docs.select(F.col(id_col).alias("id"), _scanned(F.col(text_col)).alias("found"))
                     .select("id", "found.spans", "found.runs"), "secret-scans")
-    source = scans if findings is None else findings.select(F.array(F.struct("context", "known")).alias("runs"))
-    net = train(*labelled_findings(source, sample), recall)
+    net = train(*(made_up_findings() if findings is None else labelled_findings(findings, sample)), recall)
 
     @arrow_udf("array<boolean>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = batch.to_pylist()
-            secret = iter((net.chances([c for row in rows for c in row]) >= net.threshold).tolist())
-            yield pa.array([[next(secret) for _ in row] for row in rows], pa.list_(pa.bool_()))
+            secret = iter((net.chances([c for row in rows for run in row for c in run]) >= net.threshold).tolist())
+            yield pa.array([[any([next(secret) for _ in run]) for run in row] for row in rows], pa.list_(pa.bool_()))
 
     if net is None:
         return scans.select(F.col("id").alias(id_col), "spans")
-    open_runs = F.filter("runs", lambda r: r["known"] == 0)
-    judged = scans.withColumn("open", open_runs).withColumn("secret", judge(F.col("open.context")))
-    learned = F.transform(F.filter(F.arrays_zip("open", "secret"), lambda r: r["secret"]), lambda r: F.struct(
-        r["open"]["start"].alias("start"), r["open"]["end"].alias("end"), F.lit("learned").alias("kind")))
+    judged = scans.withColumn("secret", judge(F.col("runs.contexts")))
+    learned = F.transform(F.filter(F.arrays_zip("runs", "secret"), lambda r: r["secret"]), lambda r: F.struct(
+        r["runs"]["start"].alias("start"), r["runs"]["end"].alias("end"), F.lit("learned").alias("kind")))
 
     def order(a, b):
         place = lambda s: s["start"] * F.lit(4).cast("bigint") + F.array_position(F.lit(list(KINDS)), s["kind"])
