@@ -102,6 +102,15 @@ def test_boilerplate_lines(spark):
     assert boilerplate.drop_boilerplate(pages.limit(0), "page", "host", "text").count() == 0
 
 
+def test_boilerplate_of_small_sites(spark):
+    """A menu on all four pages goes, whatever white space surrounds it; two copies of one page stay."""
+    rows = [(i, "four", f"{before}Menu{after}\nown {i}") for i, (before, after) in enumerate([("", ""), ("\t", ""), ("", "\r"), (" ", " \r")])]
+    rows += [(4, "two", "copy"), (5, "two", "copy"), (6, "one", "alone"), (6, "one", "alone")]
+    pages = spark.createDataFrame([(*r, 1) for r in rows], "page bigint, host string, text string, site int")
+    found = sorted((r.page, r.text) for r in boilerplate.drop_boilerplate(pages, "page", "host", "text").collect())
+    assert found == [*((i, f"own {i}") for i in range(4)), (4, "copy"), (5, "copy"), (6, "alone"), (6, "alone")]
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     entries = spark.createDataFrame(

@@ -12,9 +12,9 @@ def drop_boilerplate(pages: DataFrame, id_col: str, site_col: str, text_col: str
                      least_pages: int = 5) -> DataFrame:
     """``id_col``, ``text`` without its site's boilerplate lines, and ``n_dropped`` per row.
 
-    A line is boilerplate if more than ``ratio`` of its site's pages, and at least
-    ``least_pages`` of them, contain it; repeats within a page count once. Lines are compared
-    without outer white space, blank ones stay. NULL texts count as empty, pages with a NULL
+    A line is boilerplate if more than ``ratio`` of its site's pages, and at least ``least_pages`` of them,
+    contain it; on a smaller site all pages must, and there must be three, since two may just be copies.
+    Repeats within a page count once. Lines are compared without outer ASCII white space, blank ones stay. NULL texts count as empty, pages with a NULL
     site form one site, repeated rows are pages of their own.
 
     The counts are combined before the shuffle, so neither a site nor a line needs to fit in one
@@ -25,13 +25,15 @@ def drop_boilerplate(pages: DataFrame, id_col: str, site_col: str, text_col: str
                         text.alias("text"))
 
     def mark(line):  # NULL for a blank line; a 64-bit hash else
-        return F.when(F.length(F.trim(line)) > 0, F.xxhash64(F.trim(line)))
+        inner = F.btrim(line, F.lit(" \t\r\v\f"))
+        return F.when(F.length(inner) > 0, F.xxhash64(inner))
 
     marks = F.array_distinct(F.transform(F.split("text", "\n"), mark))
     totals = rows.groupBy("site").agg(F.count("*").alias("pages"))
     counts = (rows.select("site", F.explode(marks).alias("line")).where("line IS NOT NULL")
-              .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages))
-    listed = written(counts.join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
+              .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min(3, least_pages)))
+    enough = (F.col("n") > ratio * F.col("pages")) & (F.col("n") >= F.least(F.col("pages"), F.lit(least_pages)))
+    listed = written(counts.join(totals, "site").where(enough)
                      .groupBy("site").agg(F.collect_list("line").alias("listed")), "boilerplate")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("listed", mark(line)), F.lit(False)))
