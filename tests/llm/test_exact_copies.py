@@ -33,3 +33,10 @@ def test_odd_rows(spark):
     assert exact_copies.exact_copies(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         exact_copies.exact_copies(docs, keep="first")
+
+
+def test_every_level_merges_sorted_runs(spark):
+    rows = spark.range(9).selectExpr("id", "cast(string(id) AS binary) AS digest", "id AS n_bytes", "id AS check", "cast(id AS int) AS run")
+    merged = exact_copies.merge_runs(rows, runs=9, fan_in=3, keep="smallest")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortAggregate") == 6 and "HashAggregate" not in plan and plan.count("Sort [") >= 3

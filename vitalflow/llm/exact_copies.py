@@ -19,14 +19,15 @@ def merge_runs(rows: DataFrame, runs: int, fan_in: int, keep: str) -> DataFrame:
     length and a second checksum beside the digest before it takes two rows for copies.
     """
     best = F.max if keep == "largest" else F.min
-    level = rows.groupBy("run", *RUN_KEY).agg(best("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Ids travel as structs: a NULL comes last, and Spark merges structs in sorted runs, not in hash tables.
+    named = F.col("id").isNotNull() if keep == "largest" else F.col("id").isNull()
+    level = rows.groupBy("run", *RUN_KEY).agg(best(F.struct(named.alias("named"), "id")).alias("keep_id"), F.count("*").alias("group_size"))
     while runs > 1:
         runs = -(-runs // fan_in)
         level = (level.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-                 .repartition("run", *RUN_KEY).sortWithinPartitions("run", *RUN_KEY)
                  .groupBy("run", *RUN_KEY)
                  .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
-    return level.drop("run")
+    return level.select(*RUN_KEY, F.col("keep_id.id").alias("keep_id"), "group_size")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
