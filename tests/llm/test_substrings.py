@@ -70,6 +70,5 @@ def test_odd_rows(spark):
 
 
 def test_the_farthest_factor_is_taken():
-    finds = [(0, 20, 1, 5), (10, 30, 1, 15), (8, 28, 2, 0), (25, 60, 3, 0), (80, 100, 1, 0)]
-    found = [{"start": a, "end": b, "first": {"doc": d, "start": s}} for a, b, d, s in finds]
+    found = [(0, 20, 1, 5), (10, 30, 1, 15), (8, 28, 2, 0), (25, 60, 3, 0), (80, 100, 1, 0)]
     assert substrings.longest_factors(found) == [(0, 30, 1, 5), (30, 60, 3, 5), (80, 100, 1, 0)]

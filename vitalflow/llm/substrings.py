@@ -109,21 +109,32 @@ def _batch(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.RecordBatch:
                                        for name, part in zip(names, zip(*rows))})
 
 
+def _items(column: pa.ListArray, *names: str) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where each row's list begins and ends, and the fields of all lists' structs as flat arrays."""
+    return column.offsets.to_numpy(), [column.values.field(name).to_numpy(zero_copy_only=False) for name in names]
+
+
 def _window_rows(window: int):
     """Hash and place of each window of the asked blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, hashes = Hasher(PIECE + 2 * window), WordHashes()
+        hasher, hashes = Hasher(PIECE + window), WordHashes()
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                words = hashes.of(row["text"].split())
-                for block in row["asked"]:
-                    start, end = block["start"], block["end"]
-                    firsts = np.arange(end - start - window + 1)
-                    found = hasher.runs(words[start:end])(firsts, firsts + window).view(np.int64)
-                    same = np.ones(len(firsts), np.int64)
-                    rows.append((same * row["doc"], same * row["tag"], same * block["words"], found, firsts + start))
+            offsets, (groups, starts, ends) = _items(batch.column("asked"), "words", "start", "end")
+            docs, tags = (batch.column(name).to_numpy() for name in ("doc", "tag"))
+            for i, text in enumerate(batch.column("text")):
+                words, own = hashes.of(text.as_py().split()), slice(offsets[i], offsets[i + 1])
+                every = [hasher.runs(words[at:at + PIECE + window - 1]) for at in range(0, len(words) - window + 1, PIECE)]
+                counts = ends[own] - starts[own] - window + 1
+                firsts = np.repeat(starts[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                found = np.empty(len(firsts), np.uint64)
+                for piece, hashed in enumerate(every):
+                    here = firsts // PIECE == piece
+                    at = firsts[here] - piece * PIECE
+                    found[here] = hashed(at, at + window)
+                same = np.ones(len(firsts), np.int64)
+                rows.append((same * docs[i], same * tags[i], np.repeat(groups[own], counts), found.view(np.int64), firsts))
             if rows:
                 yield _batch(rows, "doc", "tag", "words", "content", "start")
 
@@ -137,15 +148,16 @@ def _later(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     return rows.join(written(known, "index"), keys)
 
 
-def longest_factors(found: list[dict]) -> list[tuple[int, int, int, int]]:
-    """``start``, ``end``, ``source_id`` and ``source_start`` of the factors of one text.
+def longest_factors(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """The factors of one text, from what was found: ``start``, ``end``, ``source_id`` and ``source_start``
+    each.
 
     Finds that continue each other in the same source are joined. The parse then goes from left
     to right and always takes the factor that reaches farthest.
     """
     runs: dict[tuple[int, int], list[list[int]]] = {}
-    for start, end, first in sorted((f["start"], f["end"], (f["first"]["doc"], f["first"]["start"])) for f in found):
-        own = runs.setdefault((first[0], first[1] - start), [])
+    for start, end, source, at in sorted(found):
+        own = runs.setdefault((source, at - start), [])
         if own and start <= own[-1][1]:
             own[-1][1] = max(end, own[-1][1])
         else:
@@ -175,10 +187,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         ("source_start", pa.int32())])
     for batch in batches:
         counts, texts, parsed = [], [], []
-        for text, found in zip(batch.column("text"), batch.column("found")):
+        offsets, fields = _items(batch.column("found"), "start", "end", "source_id", "source_start")
+        found = list(zip(*(field.tolist() for field in fields)))
+        for text, a, b in zip(batch.column("text"), offsets.tolist(), offsets[1:].tolist()):
             words = text.as_py().split()
             counts.append(len(words))
-            factors = longest_factors(found.as_py() or [])
+            factors = longest_factors(found[a:b])
             parsed.append([(a, b, None if doc == NO_ID else doc, at) for a, b, doc, at in factors])
             ends = [0, *(b for _, b, *_ in factors)]
             starts = [*(a for a, *_ in factors), len(words)]
@@ -217,6 +231,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     single = (_later(windows, ["words", "content"]).where("(doc, start) != (first.doc, first.start)")
               .select("doc", "tag", "start", (F.col("start") + window).alias("end"), "first"))
     found = (shared.where("alike").select("doc", "tag", "start", "end", "first").unionAll(single)
-             .groupBy("doc", "tag").agg(F.collect_set(F.struct("start", "end", "first")).alias("found")))
+             .groupBy("doc", "tag").agg(F.collect_set(F.struct("start", "end", F.col("first.doc").alias("source_id"),
+                                        F.col("first.start").alias("source_start"))).alias("found")))
     parsed = texts.select("doc", "tag", "text").join(found, ["doc", "tag"], "left").mapInArrow(_parse, KEPT)
     return parsed.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias(id_col), "n_words", "kept", "factors")
