@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -19,3 +21,31 @@ def test_one_row_of_each_text_stays(spark, stage, kept):
     found = stage(spark, docs.repartition(3), "")
     assert found.columns == docs.columns
     assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(kept, key=str)
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Made-up texts: a shouting one, copies, a benchmark passage and clean ones. Then no text at all."""
+    pick = random.Random(8)
+
+    def prose():
+        words = ["".join(pick.choices("aeioulnrst", k=pick.randrange(2, 9))) for _ in range(60)]
+        return " ".join(words).capitalize() + "."
+
+    good = [prose() for _ in range(120)]
+    bad = [prose().upper().replace(" ", "!! ") for _ in range(120)]
+    passage = " ".join(f"item{i}" for i in range(40))
+    docs = [*good[:60], *bad[:60], good[100], good[100], good[101], f"{good[102]} {passage}", bad[100]]
+    labels = [(i, int(i < 60), 0) for i in range(120)]
+
+    def run(name, rows):
+        schemas = {"documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+                   "labels": "doc_id bigint, quality int, toxic int", "benchmark": "item_id bigint, text string"}
+        tables = {"documents": [(i, t, "en", "s", len(t)) for i, t in enumerate(rows)], "labels": labels, "benchmark": [(1, passage)]}
+        for table, schema in schemas.items():
+            spark.createDataFrame(tables[table], schema).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        return {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, f"{tmp_path}/{name}").collect()}
+
+    kept = run("small", docs)
+    assert {i: t for i, t in kept.items() if i >= 120} == {121: good[100], 122: good[101]}
+    assert len([i for i in kept if i < 60]) == 60 and not [i for i in kept if 60 <= i < 120]
+    assert run("empty", []) == {}
