@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
-from itertools import combinations
 
 import pytest
 
