@@ -107,3 +107,24 @@ def test_groups_cut_by_batch_edges(spark):
         test_merge_matches_brute_force(spark)
     finally:
         spark.conf.set(key, before)
+
+
+def test_samples_of_years(spark):
+    """A sample with a mistyped end year counts whole where it is alone, and yields to a
+    better device for the time of its samples."""
+    rows = [("alone", "watch", "5", "2026-03-01 09:30:00 +0000", "2999-03-01 09:30:00 +0000"),
+            ("both", "phone", "1000", "2026-03-01 00:00:00 +0000", "2026-03-11 00:00:00 +0000"),
+            ("both", "watch", "7", "2026-03-05 10:50:00 +0000", "2026-03-05 11:10:00 +0000"),
+            ("both", "watch", "9", "2026-03-01 00:00:00 +0000", "2026-03-02 00:00:00 +0000"),
+            ("both", "watch", None, "2026-03-10 23:30:00 +0000", "2026-03-11 00:30:00 +0000")]
+    data = [(s, STEPS, *r, dt.date.fromisoformat(r[2][:10])) for s, *r in rows]
+    found = interval_priority_merge(spark.createDataFrame(data, COLS), [STEPS])
+    out = {(r["subject_id"], r["local_date"].day): (r["value"], r["covered_seconds"]) for r in found.collect()}
+    ten_days, lost = 10 * 86400, 86400 + 1200 + 1800
+    years = int((dt.datetime(2999, 3, 1) - dt.datetime(2026, 3, 1)).total_seconds())
+    assert out[("alone", 1)] == (5.0, years)
+    value, covered = out[("both", 1)]
+    assert abs(value - (9 + 1000 * (ten_days - lost) / ten_days)) < 1e-9
+    assert covered == 86400 + ten_days - lost
+    assert out[("both", 5)] == (7.0, 1200)
+    assert out[("both", 10)] == (None, 3600)
