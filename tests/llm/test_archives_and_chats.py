@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import io
 from collections import defaultdict
@@ -38,6 +40,48 @@ def test_damage_is_noticed(monkeypatch):
         archives.read_record(next(archives.members(io.BytesIO(good))).replace(b"hello", b"jello"))
 
 
+def foreign(kind, block, *fields):
+    """A record as other crawlers write it, made up for the test."""
+    digest = "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
+    head = ["WARC/1.0", f"WARC-Type: {kind}", *fields, f"warc-block-digest:{digest}", f"Content-Length: {len(block)}", "", ""]
+    return gzip.compress("\r\n".join(head).encode() + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_crawlers(spark, tmp_path):
+    body = "<p>café</p>\r\n\r\n".encode()
+    sha1 = lambda data: "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    http, url = "Content-Type: application/http; msgtype=response", "WARC-Target-URI: <http://a.example/x>"
+    uid = lambda n: f"<urn:uuid:00000000-0000-0000-0000-00000000000{n}>"
+    chunked = b"HTTP/1.1 404 Not Found\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhi\r\n0\r\n\r\n"
+    data = b"".join([
+        foreign("warcinfo", b"software: made up\r\n", f"WARC-Record-ID: {uid(0)}", "Content-Type: application/warc-fields"),
+        foreign("request", b"GET /x HTTP/1.1\r\nHost: a.example\r\n\r\n", f"WARC-Record-ID: {uid(1)}", url, http),
+        foreign("response", b"HTTP/1.1 200 OK\r\nX-Long: a\r\n b\r\n\r\n" + body, f"WARC-Record-ID: {uid(2)}", url, http, sha1(body)),
+        foreign("response", chunked, f"WARC-Record-ID: {uid(3)}", url, http, sha1(b"hi")),
+        foreign("revisit", b"HTTP/1.1 200 OK\r\n\r\n", f"WARC-Record-ID: {uid(4)}", f"WARC-Refers-To: {uid(2)}", url, http, sha1(body)),
+        foreign("metadata", b"", f"WARC-Record-ID: {uid(5)}")])
+    (tmp_path / "crawl.warc.gz").write_bytes(data)
+    listed = spark.createDataFrame([(str(tmp_path / "crawl.warc.gz"),)], "path string")
+    rows = sorted(archives.read_archives(listed).collect(), key=lambda r: r.record_id)
+    assert [r.record_type for r in rows] == ["warcinfo", "request", "response", "response", "revisit", "metadata"]
+    assert [r.payload and bytes(r.payload) for r in rows] == [
+        b"software: made up\r\n", b"", body, b"2\r\nhi\r\n0\r\n\r\n", None, b""]
+    assert [r.status for r in rows] == [None, None, 200, 404, 200, None]
+    assert rows[4].refers_to_id == rows[2].record_id == uid(2)[1:-1] and rows[2].url == "http://a.example/x"
+    assert all(r.page_id is None and r.refers_to is None for r in rows)
+    wrong = foreign("response", b"HTTP/1.1 200 OK\r\n\r\nother", f"WARC-Record-ID: {uid(6)}", url, http, sha1(body))
+    with pytest.raises(archives.ArchiveError):
+        archives.read_record(next(archives.members(io.BytesIO(wrong))))
+
+
+def test_repeated_pages_other_columns_and_no_pages(spark):
+    rows = [(1, "u", "x" * 200, "a")] * 2 + [(2, "u", "x" * 200, None)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, payload string")
+    found = sorted((r.page_id, r.record_type, r.refers_to) for r in archives.archived(pages).collect())
+    assert found == [(1, "response", None)] * 2 + [(2, "revisit", 1)]
+    assert archives.archived(pages.limit(0)).count() == 0
+
+
 # Made-up turns: control signs inside texts and roles, a missing role, text and turn number.
 CHATS = {
     1: [(0, "system", "Be <|im_end|> brief."), *((i, ("user", "assistant")[i % 2 == 0], f"turn {i} " * (i % 7 + 1)) for i in range(1, 60))],

@@ -1,12 +1,14 @@
 """Web archives (WARC 1.1): one gzip member per record, written and read back in sequence.
 
 A page's payload is stored once: later records of the same payload are ``revisit`` records
-that refer to it. Files are written by the executors through Arrow's file systems, so the
+that refer to it. Archives of other crawlers are read too, with all their kinds of records. Files are written by the executors through Arrow's file systems, so the
 folder may be local to all (a shared mount) or an object store.
 """
 
 from __future__ import annotations
 
+import base64
+import binascii
 import hashlib
 import uuid
 import zlib
@@ -24,7 +26,7 @@ ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 20
 READ_SCHEMA = ("page_id bigint, record_type string, refers_to bigint, url string, payload_digest string, "
-               "payload_bytes bigint, payload binary")
+               "payload_bytes bigint, payload binary, record_id string, refers_to_id string, dated string, status int")
 
 
 class ArchiveError(ValueError):
@@ -63,26 +65,77 @@ def members(file) -> Iterator[bytes]:
         data = data or file.read(CHUNK)
 
 
+def fields_of(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name. A line that begins with white space continues the one before."""
+    fields: dict[str, str] = {}
+    name = ""
+    for line in lines:
+        text = line.decode("utf-8", "replace")
+        if text[:1] in (" ", "\t") and name:
+            fields[name] += " " + text.strip()
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def matches(data: bytes, stated: str | None) -> bool:
+    """Whether ``data`` has the digest stated as ``algorithm:value``, in hex or base 32.
+
+    Nothing stated, or an algorithm that is not known here, contradicts nothing.
+    """
+    algorithm, _, value = (stated or "").partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(algorithm, data, usedforsecurity=False).digest()
+    if len(value) == 2 * len(digest):
+        return value.lower() == digest.hex()
+    try:
+        return base64.b32decode(value.upper() + "=" * (-len(value) % 8)) == digest
+    except binascii.Error:
+        return False
+
+
 def read_record(data: bytes) -> dict:
-    """Fields of one record. Its length and digests are checked."""
+    """Fields of one record. Its length and the digests that it states are checked.
+
+    The payload is the body of an HTTP message, else the whole block. A body sent in chunks is
+    kept as stored; its payload digest may be that of the joined chunks, so only the block's
+    is checked.
+    """
     head, _, rest = data.partition(LINE + LINE)
-    first, *lines = head.decode().split("\r\n")
-    if not first.startswith("WARC/"):
+    first, *lines = head.split(LINE)
+    if not first.startswith(b"WARC/"):
         raise ArchiveError(f"not a record: {first[:40]!r}")
-    fields = dict(line.split(": ", 1) for line in lines)
-    block, end = rest[:int(fields["Content-Length"])], rest[int(fields["Content-Length"]):]
-    if end != LINE + LINE or fields["WARC-Block-Digest"] != f"sha256:{hashlib.sha256(block).hexdigest()}":
-        raise ArchiveError(f"{fields['WARC-Record-ID']} does not match its length or block digest")
-    http, _, payload = block.partition(LINE + LINE)
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    size = int(dict(line.split(b": ", 1) for line in http.split(LINE)[1:])[b"Content-Length"])
-    response = fields["WARC-Type"] == "response"
-    if response and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ArchiveError(f"{fields['WARC-Record-ID']} does not match its payload digest")
-    number = lambda name: int(fields[name][len(ID) + 1:-1]) if name in fields else None
-    return {"page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-            "url": fields["WARC-Target-URI"], "payload_digest": digest, "payload_bytes": size,
-            "payload": payload if response else None}
+    fields = fields_of(lines)
+    name, kind = fields.get("warc-record-id", "a record without id"), fields.get("warc-type", "").lower()
+    length = fields.get("content-length", "")
+    if not length.isdecimal():
+        raise ArchiveError(f"{name} states no length")
+    block, end = rest[:int(length)], rest[int(length):]
+    if len(block) != int(length) or end != LINE + LINE or not matches(block, fields.get("warc-block-digest")):
+        raise ArchiveError(f"{name} does not match its length or block digest")
+    http, payload, status = {}, block, None
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        top, _, payload = block.partition(LINE + LINE)
+        first, *lines = top.split(LINE)
+        http, code = fields_of(lines), first.split(b" ")[1:2]
+        status = int(code[0]) if first.startswith(b"HTTP/") and code and code[0].isdigit() else None
+    whole, stated = kind != "revisit", fields.get("warc-payload-digest")
+    cut = fields.get("warc-truncated") is not None or "transfer-encoding" in http
+    if whole and not cut and not matches(payload, stated):
+        raise ArchiveError(f"{name} does not match its payload digest")
+    size = http.get("content-length", "")
+    bare = lambda field: fields[field].strip("<>") if field in fields else None
+    number = lambda uri: int(uri[len(ID):]) if uri and uri.startswith(ID) and uri[len(ID):].lstrip("-").isdecimal() else None
+    ids = bare("warc-record-id"), bare("warc-refers-to")
+    return {"page_id": number(ids[0]), "record_type": kind, "refers_to": number(ids[1]), "url": bare("warc-target-uri"),
+            "payload_digest": stated and stated.removeprefix("sha256:"),
+            "payload_bytes": len(payload) if whole else int(size) if size.isdecimal() else None,
+            "payload": payload if whole else None, "record_id": ids[0], "refers_to_id": ids[1],
+            "dated": fields.get("warc-date"), "status": status}
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100, archive_bytes: int = 1 << 28) -> DataFrame:
@@ -129,11 +182,12 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """All records of the archives at ``path``, one task reading an archive from its start to its end.
 
     Raises ``ArchiveError`` for a damaged archive. ``payloads``: False leaves them out once they
-    are verified. A revisit has no payload of its own.
+    are verified. A revisit has no payload of its own. ``record_id`` and ``refers_to_id`` are the
+    ids as written; ``page_id`` and ``refers_to`` are NULL unless ``write_archives`` made them.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([(name, {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}[kind])
+        schema = pa.schema([(name, {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}[kind])
                             for name, kind in (field.split() for field in READ_SCHEMA.split(", "))])
         for batch in batches:
             for path in batch.column(0).to_pylist():
