@@ -124,3 +124,35 @@ def test_captures_meet_the_entries_of_their_time(spark):
     found = {r.page_id: (list(r.lists), r.blocked) for r in url_lists.filter_captures(captures, entries).collect()}
     lists = [["adult"], ["adult", "spam"], ["spam"], [], ["spam"], [], [], [], []]
     assert found == {i: (x, bool(x)) for i, x in enumerate(lists)}
+
+
+def slow_lists(host, path, at, entries):
+    """The lists that cover one capture, by replaying every entry in order of its date."""
+    found = set()
+    for name, value in {e[:2] for e in entries}:
+        site, _, below = value.partition("/")
+        covered = (host == site or host.endswith("." + site)) and (not below or f"{path}/".startswith(f"/{below}/"))
+        changes = sorted((e[2], not e[3]) for e in entries if e[:2] == (name, value) and e[2] <= at)
+        last = [gone for day, gone in changes if day == changes[-1][0]]
+        if covered and changes and not any(last):
+            found.add(name)
+    return sorted(found)
+
+
+def test_pages_and_folders_on_lists(spark):
+    """Made-up captures and entries, many of them on one host, against a replay of the lists."""
+    pick, day = random.Random(4), lambda n: dt.datetime(2026, 1, n)
+    hosts = ["big.org", "a.big.org", "b.a.big.org", "org", "other.net"]
+    paths = ["", "/f", "/f/g", "/F", "/f/g/h.html", "/fg"]
+    entries = [(pick.choice(["spam", "adult"]), pick.choice(hosts) + pick.choice(paths), day(pick.randrange(1, 28)), pick.random() < 0.7)
+               for _ in range(40)]
+    asked = [(i, pick.choice(hosts[:1] * 5 + hosts), pick.choice(paths), day(pick.randrange(1, 28))) for i in range(300)]
+    asked += asked[:5]
+    captures = spark.createDataFrame([(i, f"http://{h.upper()}:80{p}{pick.choice(['', '/', '?q=/f', '#/f'])}", at, "x") for i, h, p, at in asked],
+                                     "page_id bigint, url string, fetched_at timestamp, path string")
+    listed = spark.createDataFrame(entries, "list string, value string, dated timestamp, listed boolean")
+    found = sorted((r.page_id, list(r.lists)) for r in url_lists.filter_captures(captures, listed).collect())
+    assert found == sorted((i, slow_lists(h, p, at, entries)) for i, h, p, at in asked)
+    assert any(x for _, x in found)
+    assert url_lists.filter_captures(captures.limit(0), listed).count() == 0
+    assert url_lists.filter_captures(captures, listed.limit(0)).where("blocked").count() == 0
