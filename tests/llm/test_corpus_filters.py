@@ -77,8 +77,10 @@ def slow_hits(text, items, window):
 
 
 @pytest.mark.parametrize("block", [1 << 18, 40])
-def test_benchmark_hits_match_all_places(spark, monkeypatch, block):
+def test_benchmark_hits_match_all_places(spark, monkeypatch, request, block):
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
     pick = random.Random(2)
     make = lambda n: " ".join(pick.choices(["a", "B", "é", "d-e", "10"], k=n))
     items = [(i, make(pick.randrange(1, 25))) for i in range(12)] + [(3, make(9)), (None, make(7)), (50, None), (51, "--")]
@@ -89,6 +91,7 @@ def test_benchmark_hits_match_all_places(spark, monkeypatch, block):
     hits = decontaminate.benchmark_hits(docs, benchmark, F.col("text"), window=6, shingle=3)
     found = {r.doc_id: (r.h.n_words, list(r.h.places), list(r.h["items"])) for r in docs.select("doc_id", hits.alias("h")).collect()}
     assert found == {i: slow_hits(t, items, 6) for i, t in enumerate(texts)}
+    assert docs.limit(0).select(decontaminate.benchmark_hits(docs.limit(0), benchmark, F.col("text"))).count() == 0
     empty = decontaminate.benchmark_hits(docs, benchmark.limit(0), F.col("text"))
     assert docs.select(F.max(F.size(empty["places"]))).first()[0] == 0
 

@@ -5,25 +5,39 @@ document holds a window only if it holds all of the window's shingles, so lookin
 that is rarest in the corpus is enough. Where it occurs, its place in the window gives the
 only possible start, the document's bounds drop starts that cannot fit, and the words that
 are left are compared one by one.
+
+The benchmark is split into blocks. Tasks build an index of each block and keep it in the shared
+folder; those that read documents hold one index and some documents at a time, so neither a
+worker's nor the driver's memory grows with the benchmark.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from vitalflow.llm.shared import shared_folder, written
+
 #: Letters A-Z lower-cased, other ASCII signs but digits as spaces, all else kept.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
-#: Benchmark words that one pass over the documents looks for, so that its index stays small.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Benchmark words in one index, about.
 BLOCK_WORDS = 1 << 18
 WORDS_AT_ONCE = 1 << 20
+#: Bytes of documents that are kept while one index after another is read.
+BYTES_AT_ONCE = 1 << 25
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -50,15 +64,14 @@ class WindowIndex:
         self.names = [name for name, _ in items]
         by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
         for item, (_, words) in enumerate(items):
-            numbers = self.of(words)
-            size = min(window, len(words))
-            by_size.setdefault(size, []).extend((item, numbers[i:i + size]) for i in range(len(words) - size + 1))
+            by_size.setdefault(min(window, len(words)), []).append((item, self.of(words)))
         self.shingle, self.sizes = shingle, {}
-        for size, windows in by_size.items():
-            table = np.stack([w for _, w in windows])
+        for size, texts in by_size.items():
             width = min(shingle, size)
-            codes = np.stack([shingle_codes(row, width) for row in table])
-            self.sizes[size] = (width, np.array([i for i, _ in windows]), table, codes)
+            table = np.concatenate([sliding_window_view(words, size) for _, words in texts])
+            codes = np.concatenate([sliding_window_view(shingle_codes(words, width), size - width + 1) for _, words in texts])
+            of_item = np.repeat([i for i, _ in texts], [len(words) - size + 1 for _, words in texts])
+            self.sizes[size] = (width, of_item, table, codes)
         self.counted = {w: np.unique(np.concatenate([c.ravel() for x, _, _, c in self.sizes.values() if x == w]))
                         for w in {x[0] for x in self.sizes.values()}}
         self.probes: dict[int, tuple[np.ndarray, ...]] = {}
@@ -121,68 +134,107 @@ def _text_bytes(text: Column) -> Column:
     return F.encode(F.coalesce(text.cast("string"), F.lit("")), "UTF-8")
 
 
-def _corpus_counts(docs: DataFrame, text: Column, index: WindowIndex) -> dict[int, np.ndarray]:
-    """How often each benchmark shingle occurs in all documents."""
+def _save(index: WindowIndex, folder: str) -> str:
+    """Path of a new file that holds the index. A repeated task writes one of its own."""
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root, recursive=True)
+    name = uuid.uuid4().hex
+    with store.open_output_stream(f"{root}/{name}", compression=None) as file:
+        file.write(pickle.dumps(index))
+    return f"{folder}/{name}"
+
+
+@lru_cache(maxsize=1)
+def _load(path: str) -> WindowIndex:
+    store, name = fs.FileSystem.from_uri(path)
+    with store.open_input_stream(name, compression=None) as file:
+        return pickle.loads(file.read())
+
+
+def _gathered(arrays: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+    """Consecutive arrays in groups of about ``BYTES_AT_ONCE``."""
+    group, size = [], 0
+    for array in arrays:
+        group.append(array)
+        size += array.nbytes
+        if size >= BYTES_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _paths(found: DataFrame, name: str) -> list[str]:
+    return sorted(row["path"] for row in written(found, name).collect())  # one for each block
+
+
+def _block_indexes(benchmark: DataFrame, id_col: str, text_col: str, window: int, shingle: int, folder: str) -> list[str]:
+    """Files with the indexes of all benchmark items, which a hash assigns to blocks."""
+    items = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("name"),
+                             F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).distinct()
+    n_words = items.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 0
+    block = F.pmod(F.xxhash64("name", "text"), F.lit(n_words // BLOCK_WORDS + 1))
+
+    def build(rows: pa.Table) -> pa.Table:
+        split = [(name, words_of(text)) for name, text in zip(rows["name"].to_pylist(), rows["text"].to_pylist())]
+        return pa.table({"path": [_save(WindowIndex([x for x in split if x[1]], window, shingle), folder)]})
+
+    rows = items.select("name", F.encode("text", "UTF-8").alias("text"), block.alias("block"))
+    return _paths(rows.groupBy("block").applyInArrow(build, "path string"), "benchmark-blocks")
+
+
+def _with_prefixes(docs: DataFrame, text: Column, indexes: list[str], folder: str) -> list[str]:
+    """The indexes, each window under its shingle that is rarest in all documents.
+
+    A block of which no shingle occurs in any document is left out, for it has no hits.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = {w: np.zeros(len(known), np.int64) for w, known in index.counted.items()}
-        for batch in batches:
-            for _, words in _joined(index, batch.column(0).to_pylist()):
-                index.count(words, found)
-        for width, n in found.items():
-            at = np.flatnonzero(n)
-            yield pa.RecordBatch.from_pydict({"width": np.full(len(at), width), "cell": at, "n": n[at]})
-
-    rows = (docs.select(_text_bytes(text).alias("text")).mapInArrow(count, "width bigint, cell bigint, n bigint")
-            .groupBy("width", "cell").agg(F.sum("n").alias("n")).collect())  # as many as the index has at most
-    counts = {w: np.zeros(len(known), np.int64) for w, known in index.counted.items()}
-    for row in rows:
-        counts[row["width"]][row["cell"]] = row["n"]
-    return counts
-
-
-def _hits(text: Column, index: WindowIndex, session) -> Column:
-    sent = session.sparkContext.broadcast(index)  # bounded by BLOCK_WORDS
-
-    @arrow_udf("n_words bigint, places array<int>, items array<string>")
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = sent.value
-        for batch in batches:
-            n_words, places, items = [], [], []
-            for sizes, words in _joined(index, batch.to_pylist()):
-                begins = np.concatenate(([0], np.cumsum(np.array(sizes) + 1)))
-                edge, found = np.zeros(len(words) + 1, np.int64), []
-                for size, start, item in index.find(words):
-                    np.add.at(edge, start, 1)
-                    np.add.at(edge, start + size, -1)
-                    found.append(np.stack([np.searchsorted(begins, start, "right") - 1, item], 1))
-                covered = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
-                text_of = np.searchsorted(begins, covered, "right") - 1
-                pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
-                of_text, of_pair = (np.searchsorted(x, np.arange(len(sizes) + 1)) for x in (text_of, pairs[:, 0]))
-                n_words += sizes
-                for i in range(len(sizes)):
-                    places.append(covered[of_text[i]:of_text[i + 1]] - begins[i])
-                    items.append([index.names[k] for k in pairs[of_pair[i]:of_pair[i + 1], 1]])
-            yield pa.StructArray.from_arrays(
-                [pa.array(n_words, pa.int64()), pa.array(places, pa.list_(pa.int32())),
-                 pa.array(items, pa.list_(pa.string()))], ["n_words", "places", "items"])
-
-    return find(_text_bytes(text))
-
-
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, list[bytes]]]]:
-    items, n = [], 0
-    for row in benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")),
-                                _text_bytes(F.col(text_col))).toLocalIterator():
-        if words := words_of(bytes(row[1])):
-            items.append((row[0], words))
-            n += len(words)
-        if n >= BLOCK_WORDS:
-            yield items
-            items, n = [], 0
-    if items:
-        yield items
+        for group in _gathered(batch.column(0) for batch in batches):
+            for path in indexes:
+                index = _load(path)
+                found = {w: np.zeros(len(known), np.int64) for w, known in index.counted.items()}
+                for array in group:
+                    for _, words in _joined(index, array.to_pylist()):
+                        index.count(words, found)
+                for width, n in found.items():
+                    at = np.flatnonzero(n)
+                    yield pa.RecordBatch.from_pydict({"path": [path] * len(at), "width": np.full(len(at), width), "cell": at, "n": n[at]})
+
+    def choose(rows: pa.Table) -> pa.Table:
+        index = _load(rows["path"][0].as_py())
+        counts = {w: np.zeros(len(known), np.int64) for w, known in index.counted.items()}
+        width, cell, n = (rows[name].to_numpy() for name in ("width", "cell", "n"))
+        for w, into in counts.items():
+            into[cell[width == w]] = n[width == w]
+        index.choose_prefixes(counts)
+        _load.cache_clear()  # the index is no longer the one in its file
+        return pa.table({"path": [_save(index, folder)]})
+
+    counts = (docs.select(_text_bytes(text).alias("text"))
+              .mapInArrow(count, "path string, width bigint, cell bigint, n bigint")
+              .groupBy("path", "width", "cell").agg(F.sum("n").alias("n")))
+    return _paths(counts.groupBy("path").applyInArrow(choose, "path string"), "benchmark-prefixes")
+
+
+def _hits_of(index: WindowIndex, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, list[str]]]:
+    """For each text that holds a window: its number, the places covered and the items' names."""
+    before = 0
+    for sizes, words in _joined(index, texts):
+        begins = np.concatenate(([0], np.cumsum(np.array(sizes) + 1)))
+        edge, found = np.zeros(len(words) + 1, np.int64), [np.empty((0, 2), np.int64)]
+        for size, start, item in index.find(words):
+            np.add.at(edge, start, 1)
+            np.add.at(edge, start + size, -1)
+            found.append(np.stack([np.searchsorted(begins, start, "right") - 1, item], 1))
+        covered = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+        text_of = np.searchsorted(begins, covered, "right") - 1
+        pairs = np.unique(np.concatenate(found), axis=0)
+        for i in np.unique(text_of):
+            first, last = np.searchsorted(text_of, [i, i + 1])
+            names = pairs[slice(*np.searchsorted(pairs[:, 0], [i, i + 1])), 1]
+            yield before + int(i), covered[first:last] - begins[i], [index.names[k] for k in names]
+        before += len(sizes)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: Column, id_col: str = "item_id",
@@ -191,22 +243,33 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: Column, id_col:
     window, counted from 0 and ascending, and the ids of the ``items`` found, as sorted strings.
 
     Words are runs of letters, digits and non-ASCII signs; A-Z equal a-z. Texts and items that are
-    NULL have no words. Items that repeat an id count as one, a NULL id as ''. The benchmark is
-    taken in blocks of bounded size, each looked for in all documents. The documents are read
-    once more for each block, to count how rare its shingles are.
+    NULL have no words. Items that repeat an id count as one, a NULL id as ''. The documents are
+    read once to count how rare the benchmark's shingles are, before the column is used.
     """
-    found = []
-    for items in _blocks(benchmark, id_col, text_col):
-        index = WindowIndex(items, window, shingle)
-        index.choose_prefixes(_corpus_counts(docs, text, index))
-        found.append(_hits(text, index, docs.sparkSession))
-    if not found:
-        found = [_hits(text, WindowIndex([], window, shingle), docs.sparkSession)]
-    places, items = found[0]["places"], found[0]["items"]
-    for more in found[1:]:
-        places, items = F.array_union(places, more["places"]), F.array_union(items, more["items"])
-    return F.struct(found[0]["n_words"].alias("n_words"), F.array_sort(places).alias("places"),
-                    F.array_sort(F.array_distinct(items)).alias("items"))
+    folder = shared_folder(docs.sparkSession, "benchmark-indexes")
+    indexes = _with_prefixes(docs, text, _block_indexes(benchmark, id_col, text_col, window, shingle, folder), folder)
+
+    @arrow_udf("places array<int>, items array<string>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for group in _gathered(batches):
+            hits: list[dict[int, tuple[np.ndarray, list[str]]]] = [{} for _ in group]
+            for path in indexes:
+                index = _load(path)
+                for array, found in zip(group, hits):
+                    for i, places, names in _hits_of(index, array.to_pylist()):
+                        if i in found:
+                            places, names = np.union1d(found[i][0], places), found[i][1] + names
+                        found[i] = places, names
+            for array, found in zip(group, hits):
+                none = (np.empty(0, np.int32), [])
+                places, names = zip(*(found.get(i, none) for i in range(len(array)))) if len(array) else ((), ())
+                yield pa.StructArray.from_arrays([pa.array(places, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string()))],
+                                                 ["places", "items"])
+
+    found = find(_text_bytes(text))
+    n_words = F.regexp_count(F.coalesce(text.cast("string"), F.lit("")), F.lit(WORD)).cast("bigint")
+    return F.struct(n_words.alias("n_words"), found["places"].alias("places"),
+                    F.array_sort(F.array_distinct(found["items"])).alias("items"))
 
 
 def is_contaminated(n_hit: Column, n_words: Column, one_in: int = 20) -> Column:
