@@ -217,9 +217,11 @@ def _with_prefixes(docs: DataFrame, text: Column, indexes: list[str], folder: st
     return _paths(counts.groupBy("path").applyInArrow(choose, "path string"), "benchmark-prefixes")
 
 
-def _hits_of(index: WindowIndex, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, list[str]]]:
-    """For each text that holds a window: its number, the places covered and the items' names."""
-    before = 0
+def _hits_of(index: WindowIndex, texts: list[bytes]) -> tuple[list[int], dict[int, tuple[np.ndarray, list[str]]]]:
+    """The word count of each text, and by number for texts that hold a window: the places covered
+    and the items' names."""
+    n_words: list[int] = []
+    hits = {}
     for sizes, words in _joined(index, texts):
         begins = np.concatenate(([0], np.cumsum(np.array(sizes) + 1)))
         edge, found = np.zeros(len(words) + 1, np.int64), [np.empty((0, 2), np.int64)]
@@ -233,8 +235,9 @@ def _hits_of(index: WindowIndex, texts: list[bytes]) -> Iterator[tuple[int, np.n
         for i in np.unique(text_of):
             first, last = np.searchsorted(text_of, [i, i + 1])
             names = pairs[slice(*np.searchsorted(pairs[:, 0], [i, i + 1])), 1]
-            yield before + int(i), covered[first:last] - begins[i], [index.names[k] for k in names]
-        before += len(sizes)
+            hits[len(n_words) + int(i)] = covered[first:last] - begins[i], [index.names[k] for k in names]
+        n_words += sizes
+    return n_words, hits
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: Column, id_col: str = "item_id",
@@ -248,27 +251,31 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: Column, id_col:
     """
     folder = shared_folder(docs.sparkSession, "benchmark-indexes")
     indexes = _with_prefixes(docs, text, _block_indexes(benchmark, id_col, text_col, window, shingle, folder), folder)
+    indexes = indexes or [_save(WindowIndex([], window, shingle), folder)]
 
-    @arrow_udf("places array<int>, items array<string>")
+    none = np.empty(0, np.int32)
+
+    @arrow_udf("n_words bigint, places array<int>, items array<string>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for group in _gathered(batches):
             hits: list[dict[int, tuple[np.ndarray, list[str]]]] = [{} for _ in group]
+            sizes: list[list[int]] = [[] for _ in group]
             for path in indexes:
                 index = _load(path)
-                for array, found in zip(group, hits):
-                    for i, places, names in _hits_of(index, array.to_pylist()):
-                        if i in found:
-                            places, names = np.union1d(found[i][0], places), found[i][1] + names
-                        found[i] = places, names
-            for array, found in zip(group, hits):
-                none = (np.empty(0, np.int32), [])
-                places, names = zip(*(found.get(i, none) for i in range(len(array)))) if len(array) else ((), ())
-                yield pa.StructArray.from_arrays([pa.array(places, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string()))],
-                                                 ["places", "items"])
+                for k, array in enumerate(group):
+                    sizes[k], found = _hits_of(index, array.to_pylist())
+                    for i, (places, names) in found.items():
+                        if i in hits[k]:
+                            places, names = np.union1d(hits[k][i][0], places), hits[k][i][1] + names
+                        hits[k][i] = places, names
+            for n_words, found in zip(sizes, hits):
+                both = [found.get(i, (none, [])) for i in range(len(n_words))]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(n_words, pa.int64()), pa.array([x[0] for x in both], pa.list_(pa.int32())),
+                     pa.array([x[1] for x in both], pa.list_(pa.string()))], ["n_words", "places", "items"])
 
     found = find(_text_bytes(text))
-    n_words = F.regexp_count(F.coalesce(text.cast("string"), F.lit("")), F.lit(WORD)).cast("bigint")
-    return F.struct(n_words.alias("n_words"), found["places"].alias("places"),
+    return F.struct(found["n_words"].alias("n_words"), found["places"].alias("places"),
                     F.array_sort(F.array_distinct(found["items"])).alias("items"))
 
 
