@@ -4,11 +4,27 @@ counted in compact form, and documents are parsed without being copied."""
 from __future__ import annotations
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.test_plans import plan_of
 from vitalflow.plans import store
+from vitalflow.sources.documents import document_parser, entry_texts, sample_elements
+
+
+def test_a_document_is_parsed_without_being_copied():
+    text = "<HealthData>" + "line\n" * 4_000_000 + "</HealthData>"
+    batch = pa.RecordBatch.from_pydict({"archive_id": [1, 2], "subject_id": ["s", "s"], "path": ["a", "b"],
+                                        "content": [text, None]})
+    parse = document_parser(entry_texts(), sample_elements())
+    tracemalloc.start()
+    errors = [e for out in parse(iter([batch])) for e in out.column("error").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert errors == [None, "malformed_document"]
+    assert peak < len(text) / 2
 
 
 def test_a_load_does_not_shuffle_the_whole_store(spark):
