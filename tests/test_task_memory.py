@@ -7,12 +7,35 @@ import re
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_plans import plan_of
-from vitalflow.plans import store
+from vitalflow.operators import snapshots
+from vitalflow.plans import analytics, store
+from vitalflow.schema import EXPORT_ARCHIVES, RECORD_ROWS
 from vitalflow.sources.documents import document_parser, entry_texts, sample_elements
 
+JOBS = [
+    analytics.snapshot_overlap_stats,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
+def test_records_are_not_sorted_where_they_are_read(spark, sf001, job):
+    lines = plan_of(job(spark, sf001)).split("\n")
+    assert any("Window " in line and "start_raw" in line for line in lines)
+    assert not [line for line in lines if "WindowGroupLimit" in line and "start_raw" in line]
+
+
+def test_overlap_counts_each_position_once_in_compact_form(spark):
+    positions = [-1, 0, 0, 63, 64, 64, 1_000_000_007, None, None]
+    rows = spark.createDataFrame([("s", "a.zip", p, "t", None, None, str(p), "2024-01-01", None, None)
+                                  for p in positions], RECORD_ROWS)
+    out = snapshots.snapshot_overlap_stats(rows, spark.createDataFrame([], EXPORT_ARCHIVES))
+    assert [(r.subject_id, r.n_rows, r.n_new, r.n_seen) for r in out.collect()] == [("s", 6, 6, 0)]
+    assert not re.search(r"key\w*=\[path#\d+L?, ?position#\d+", plan_of(out))
+
 
 def test_a_document_is_parsed_without_being_copied():
     text = "<HealthData>" + "line\n" * 4_000_000 + "</HealthData>"
