@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.test_plans import plan_of
 from vitalflow.operators import snapshots
-from vitalflow.plans import analytics, store
+from vitalflow.plans import analytics, reports, store
 from vitalflow.schema import EXPORT_ARCHIVES, RECORD_ROWS
 from vitalflow.sources.documents import document_parser, entry_texts, sample_elements
 
 JOBS = [
     analytics.snapshot_overlap_stats,
+    reports.daily_summary,
 ]
 
 
