@@ -19,6 +19,7 @@ from vitalflow.sources.documents import document_parser, entry_texts, sample_ele
 JOBS = [
     analytics.snapshot_overlap_stats,
     reports.daily_summary,
+    reports.notable_days,
 ]
 
 
