@@ -20,6 +20,7 @@ JOBS = [
     analytics.snapshot_overlap_stats,
     reports.daily_summary,
     reports.notable_days,
+    reports.training_response,
 ]
 
 
