@@ -21,6 +21,7 @@ JOBS = [
     reports.daily_summary,
     reports.notable_days,
     reports.training_response,
+    reports.weekly_review,
 ]
 
 
