@@ -22,6 +22,7 @@ JOBS = [
     reports.notable_days,
     reports.training_response,
     reports.weekly_review,
+    analytics.dominant_source_all_types,
 ]
 
 
