@@ -23,6 +23,7 @@ JOBS = [
     reports.training_response,
     reports.weekly_review,
     analytics.dominant_source_all_types,
+    analytics.list_sources_all_types,
 ]
 
 
