@@ -24,6 +24,7 @@ JOBS = [
     reports.weekly_review,
     analytics.dominant_source_all_types,
     analytics.list_sources_all_types,
+    analytics.list_types,
 ]
 
 
