@@ -25,6 +25,7 @@ JOBS = [
     analytics.dominant_source_all_types,
     analytics.list_sources_all_types,
     analytics.list_types,
+    analytics.metric_daily_rollup,
 ]
 
 
