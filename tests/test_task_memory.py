@@ -26,6 +26,7 @@ JOBS = [
     analytics.list_sources_all_types,
     analytics.list_types,
     analytics.metric_daily_rollup,
+    analytics.record_validation,
 ]
 
 
