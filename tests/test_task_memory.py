@@ -27,6 +27,7 @@ JOBS = [
     analytics.list_types,
     analytics.metric_daily_rollup,
     analytics.record_validation,
+    analytics.subject_overview,
 ]
 
 
