@@ -14,6 +14,7 @@ from tests.test_plans import plan_of
 from vitalflow.operators import snapshots
 from vitalflow.plans import analytics, reports, store
 from vitalflow.schema import EXPORT_ARCHIVES, RECORD_ROWS
+from vitalflow.sources import read_table
 from vitalflow.sources.documents import document_parser, entry_texts, sample_elements
 
 JOBS = [
@@ -29,6 +30,10 @@ JOBS = [
     analytics.record_validation,
     analytics.subject_overview,
 ]
+# Jobs whose largest task must not grow with the table.
+SPREAD = [
+    reports.daily_summary,
+]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
@@ -38,6 +43,19 @@ def test_records_are_not_sorted_where_they_are_read(spark, sf001, job):
     assert not [line for line in lines if "WindowGroupLimit" in line and "start_raw" in line]
 
 
+@pytest.mark.parametrize("job", SPREAD, ids=lambda f: f.__name__)
+def test_a_larger_table_is_sorted_by_more_tasks(spark, sf001, job, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 500)
+    tasks = read_table(spark, sf001, "record_rows").count() // 500
+    assert tasks > 8
+    assert re.search(rf"hashpartitioning\(subject_id#\d+, type#\d+, _day#\d+, {tasks}\)", plan_of(job(spark, sf001)))
+
+
+def test_records_are_not_sorted_again_for_the_store(spark, sf001):
+    stored = analytics.stored_records(spark, sf001).withColumn("key", F.lit(b"k"))
+    assert plan_of(store.clustered_records(stored)).count("Sort [") == 1
+
+
 def test_overlap_counts_each_position_once_in_compact_form(spark):
     positions = [-1, 0, 0, 63, 64, 64, 1_000_000_007, None, None]
     rows = spark.createDataFrame([("s", "a.zip", p, "t", None, None, str(p), "2024-01-01", None, None)
