@@ -43,6 +43,10 @@ SPREAD = [
     analytics.record_validation,
     analytics.subject_overview,
 ]
+# Jobs that read a very large table without gathering file splits in memory.
+DEALT_DIRECTLY = [
+    reports.notable_days,
+]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
@@ -60,6 +64,18 @@ def test_a_larger_table_is_sorted_by_more_tasks(spark, sf001, job, monkeypatch):
     assert re.search(rf"hashpartitioning\(subject_id#\d+, type#\d+, _day#\d+, {tasks}\)", plan_of(job(spark, sf001)))
 
 
+@pytest.mark.parametrize("job", DEALT_DIRECTLY, ids=lambda f: f.__name__)
+def test_a_very_large_table_is_dealt_out_as_it_is_read(spark, sf001, job, monkeypatch):
+    n_rows = read_table(spark, sf001, "record_rows").count()
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", n_rows // 400)
+    tasks = re.findall(r"hashpartitioning\(subject_id#\d+, type#\d+, _day#\d+, (\d+)\)", plan_of(job(spark, sf001)))
+    assert set(tasks) == {"200"}
+
+
+def test_tasks_grow_with_a_table_of_any_size():
+    assert [snapshots._sorting_tasks(n * 1_000_000) for n in (0, 30, 100, 180, 400, 4_000)] == [0, 60, 200, 200, 200, 2_000]
+
+
 def test_records_are_not_sorted_again_for_the_store(spark, sf001):
     stored = analytics.stored_records(spark, sf001).withColumn("key", F.lit(b"k"))
     assert plan_of(store.clustered_records(stored)).count("Sort [") == 1
